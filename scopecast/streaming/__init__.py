@@ -1,0 +1 @@
+"""Incremental ingest of delivered CSV lines with Structured Streaming."""
