@@ -1,8 +1,14 @@
-"""Declared schemas of the input tables and a loader for their parquet copies.
+"""Declared schemas of the input tables and loaders for their files.
 
 Schemas are declared, never inferred: revenue is a double (scientific
 notation and values above 2^31 stay exact), sector codes are text ('01' is
 not 1) and the region code ``NA`` is a value, not a missing marker.
+
+A table is read from ``<name>.parquet`` under a folder, or, when there is no
+parquet copy, from ``<name>.csv`` (a headed, quoted CSV file or a folder of
+them).  CSV columns are found by their header name, so column order in the
+file does not matter, and each value is cast to its declared type; a value
+that does not fit its type stops the job rather than turning into NULL.
 """
 
 from __future__ import annotations
@@ -10,6 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMPANY_COLUMNS = [
@@ -76,10 +83,52 @@ SCHEMAS = {
 TARGETS = [name for name, _ in TARGET_COLUMNS]
 
 
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a headed CSV file (or folder of them) into ``schema``'s columns.
+
+    Every field is read as text and matched to the declared columns by its
+    header name; an empty field is NULL, while text such as ``NA`` stays a
+    value.  Casts are strict: a number that does not parse raises instead of
+    becoming NULL, and a declared column missing from the header is an error.
+    """
+    raw = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
+           .option("multiLine", False).option("mode", "FAILFAST")
+           .option("inferSchema", False).csv(path))
+    present = set(raw.columns)
+    missing = [f.name for f in schema.fields if f.name not in present]
+    if missing:
+        raise ValueError(f"{path}: header lacks declared column(s) {missing}")
+    return raw.select(*[_typed(f) for f in schema.fields])
+
+
+def _typed(field: T.StructField):
+    """Declared-type value of a text field; text that does not parse raises,
+    whatever the session's ANSI setting."""
+    text = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, T.StringType):
+        return text.alias(field.name)
+    value = F.trim(text).try_cast(field.dataType)
+    return (F.when(text.isNotNull() & value.isNull(),
+                   F.raise_error(F.concat(F.lit(f"{field.name}: not a {field.dataType.simpleString()}: "),
+                                          text)))
+            .otherwise(value).cast(field.dataType).alias(field.name))
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read ``<base_dir>/<name>.parquet`` with its declared schema."""
-    path = f"{base_dir.rstrip('/')}/{name}.parquet"
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    """Read table ``name`` under ``base_dir`` with its declared schema:
+    ``<name>.parquet`` when present, else ``<name>.csv``."""
+    base = base_dir.rstrip("/")
+    parquet = f"{base}/{name}.parquet"
+    csv = f"{base}/{name}.csv"
+    if not _exists(spark, parquet) and _exists(spark, csv):
+        return read_csv(spark, csv, SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(parquet)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
 @dataclass(frozen=True)
@@ -100,7 +149,7 @@ class EmissionInputs:
 
 def load_inputs(spark: SparkSession, base_dir: str,
                 with_intensity: bool = True) -> EmissionInputs:
-    """Lazily open the emissions tables stored as parquet under ``base_dir``."""
+    """Lazily open the emissions tables stored under ``base_dir``."""
     return EmissionInputs(
         train=read_table(spark, base_dir, "company_train"),
         holdout=read_table(spark, base_dir, "company_holdout"),
