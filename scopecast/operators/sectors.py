@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from scopecast.functions.expressions import clean_number, round6, safe_ratio
@@ -62,19 +61,18 @@ def diversification(sectors: DataFrame, code: str) -> DataFrame:
     over codes of (code share / total share) squared.  Shares are normalised
     by the total, so percent and fraction storage give the same index.
 
-    The entity total comes from a window over the per-(entity, code) sums, so
-    it runs on pre-combined rows (at most one per code and entity).
+    The index is sum(s^2) / (sum s)^2 over the per-(entity, code) sums, so
+    one grouped aggregate over pre-combined rows gives all three values.
     """
     sums = code_sums(sectors, code)
-    total = F.sum("code_sum").over(Window.partitionBy(KEY))
-    shares = sums.withColumn("_total", total).withColumn(
-        "_sq", F.pow(safe_ratio(F.col("code_sum"), F.col("_total")), 2))
-    return (shares.groupBy(KEY)
-            .agg(F.count(F.lit(1)).alias("n_sectors"),
-                 F.first("_total").alias("total_pct"),
-                 F.sum("_sq").alias("_hhi"))
-            .select(KEY, "n_sectors", round6("total_pct").alias("total_pct"),
-                    round6(F.when(F.col("total_pct") != 0, F.col("_hhi"))).alias("hhi")))
+    out = (sums.groupBy(KEY)
+           .agg(F.count(F.lit(1)).alias("n_sectors"),
+                F.sum("code_sum").alias("_total"),
+                F.sum(F.col("code_sum") * F.col("code_sum")).alias("_sq")))
+    return out.select(KEY, "n_sectors", round6("_total").alias("total_pct"),
+                      round6(F.when(F.col("_total") != 0,
+                                    safe_ratio(F.col("_sq"), F.col("_total") * F.col("_total"))))
+                      .alias("hhi"))
 
 
 def dominant(sectors: DataFrame, code: str, prefix: str) -> DataFrame:
