@@ -43,6 +43,22 @@ def level2_shares(sectors: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_rows")))
 
 
+def share_pivot_wide(sectors: DataFrame, vocab: Sequence[str],
+                     names: Sequence[str]) -> DataFrame:
+    """entity x level-1 code shares, one column per vocabulary code (named
+    by ``names``), zero where an entity has no row for the code.  A
+    conditional-sum pivot: one shuffle of map-side partial sums."""
+    wide = pivot_sum(sectors, KEY, LEVEL_1, SHARE, vocab, names, require_category=True)
+    return wide.withColumns({n: round6(n) for n in names})
+
+
+def pivot_to_long(wide: DataFrame, keep: Sequence[str], vocab: Sequence[str],
+                  names: Sequence[str]) -> DataFrame:
+    """The wide share columns as (feature, code, share_pct) rows."""
+    return to_long(wide, keep, names, name_col="feature", value_col="share_pct",
+                   position_col=None, labels=list(vocab), label_col=LEVEL_1)
+
+
 def share_pivot_long(sectors: DataFrame, vocab: Sequence[str],
                      names: Sequence[str]) -> DataFrame:
     """entity x level-1 code shares in long form, every vocabulary code present.
@@ -50,10 +66,7 @@ def share_pivot_long(sectors: DataFrame, vocab: Sequence[str],
     Built as a conditional-sum pivot (one shuffle) and a per-row expansion, so
     zero cells need no cross join against the vocabulary.
     """
-    wide = pivot_sum(sectors, KEY, LEVEL_1, SHARE, vocab, names, require_category=True)
-    wide = wide.withColumns({n: round6(n) for n in names})
-    return to_long(wide, [KEY], names, name_col="feature", value_col="share_pct",
-                   position_col=None, labels=list(vocab), label_col=LEVEL_1)
+    return pivot_to_long(share_pivot_wide(sectors, vocab, names), [KEY], vocab, names)
 
 
 def diversification(sectors: DataFrame, code: str) -> DataFrame:

@@ -71,9 +71,12 @@ def sector_features(spark: SparkSession, base_dir: str) -> DataFrame:
     without a classified sector row get no rows (inner join)."""
     inputs = load_inputs(spark, base_dir, with_intensity=False)
     vocab = fit_vocabulary(inputs.sectors, LEVEL_1)
+    names = sector_names(vocab)
     companies = company_universe(inputs.train, inputs.holdout, columns=[])
-    pivot = sec.share_pivot_long(inputs.sectors, vocab, sector_names(vocab))
-    return companies.join(pivot, "entity_id", "inner").select(
+    # Join one wide row per entity, then expand: the shuffle carries
+    # entities, not entity x code rows.
+    wide = companies.join(sec.share_pivot_wide(inputs.sectors, vocab, names), "entity_id", "inner")
+    return sec.pivot_to_long(wide, ["entity_id", SPLIT], vocab, names).select(
         "entity_id", SPLIT, "feature", "share_pct")
 
 
