@@ -1 +1,6 @@
-"""Incremental ingest of delivered CSV lines with Structured Streaming."""
+"""Streaming jobs: none.
+
+Every input of the library is a bounded file (parquet tables or delivered
+CSV lines), and every job is a batch job over the whole tables, so this
+package holds no Structured Streaming query.
+"""
