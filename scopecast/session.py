@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -39,27 +38,32 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's reliable checkpoint directory.
+def shared_dir(spark: SparkSession) -> str:
+    """Return the folder shared by the driver and all executors.
 
-    The cluster names a shared folder in ``spark.checkpoint.dir``; that one is
-    used.  Only a local-mode session without one gets a fresh private folder,
-    since a machine-local folder is useless to a multi-host cluster.
+    That is the one named by ``spark.checkpoint.dir``, the same for every
+    application of the cluster.  Only a local-mode session without one gets a
+    fresh private folder, since a machine-local folder is useless to a cluster.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
+        return configured.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(HDFS, object store) reachable by every executor")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="scopecast-ckpt-"))
-    return sc.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="scopecast-ckpt-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure that ``DataFrame.checkpoint()`` has a shared folder to write to."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def output_root(spark: SparkSession) -> str:
@@ -67,8 +71,4 @@ def output_root(spark: SparkSession) -> str:
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/scopecast-output"
-
-
-def new_run_id() -> str:
-    return uuid.uuid4().hex[:12]
+    return shared_dir(spark) + "/scopecast-output"
