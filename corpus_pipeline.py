@@ -41,11 +41,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 def redact_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """All documents, personal data replaced by its kind in brackets; n_chars follows."""
     found = personal_data.with_spans(docs, personal_data.fit_judge(docs))
-    changed = {"text": F.when(F.size("spans") > 0, personal_data.redacted(F.col("text"), F.col("spans")))
+    changed = {"text": F.when(F.size("_spans") > 0, personal_data.redacted(F.col("text"), F.col("_spans")))
                .otherwise(F.col("text"))}
     if "n_chars" in docs.columns:
         size = F.length(changed["text"]).cast(docs.schema["n_chars"].dataType)
-        changed["n_chars"] = F.when(F.size("spans") > 0, size).otherwise(F.col("n_chars"))
+        changed["n_chars"] = F.when(F.size("_spans") > 0, size).otherwise(F.col("n_chars"))
     return found.withColumns(changed).select(*docs.columns)
 
 
