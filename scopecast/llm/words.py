@@ -26,22 +26,33 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the lower-cased words of all texts, and where each text's begin.
+def split_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The lower-cased bytes of all texts, where each word begins, its size, and each text's first word.
 
-    The second array has one entry more than there are texts.
+    The last array has one entry more than there are texts.
     """
     parts = [(t or "").lower().encode("utf-8", "surrogatepass").translate(IN_WORD) for t in texts]
     ends = np.cumsum([0] + [len(p) + 1 for p in parts])
-    raw = np.frombuffer(b" ".join(parts) + b" ", "u1")
-    inside = raw != 32
-    first = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
+    raw = np.frombuffer(b" " + b" ".join(parts) + b" ", "u1")
+    borders = np.flatnonzero((raw[1:] != 32) != (raw[:-1] != 32)) + 1
+    first = borders[::2]
+    return raw, first, borders[1::2] - first, np.searchsorted(first, ends + 1)
+
+
+def hashes_at(raw: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Hash of each word that begins at the given places."""
     if not len(first):
-        return np.zeros(0, "u8"), np.zeros(len(texts) + 1, int)
+        return np.zeros(0, "u8")
     up, down = _powers_up_to(len(raw))
-    value = np.where(inside, raw, 0).astype("u8")
+    value = np.where(raw != 32, raw, 0).astype("u8")
     value *= up[:len(raw)]
-    return mixed(np.add.reduceat(value, first) * down[first]), np.searchsorted(first, ends)
+    return mixed(np.add.reduceat(value, first) * down[first])
+
+
+def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, and where each text's begin, with the end of the last."""
+    raw, first, _, starts = split_words(texts)
+    return hashes_at(raw, first), starts
 
 
 def shingles(words: np.ndarray, size: int = 5) -> np.ndarray:
