@@ -127,7 +127,7 @@ def _with_hits(docs: DataFrame, index: ItemIndex, threshold: float, overlap: flo
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64()),
                                    ("question_overlap", pa.float64()), ("answer_overlap", pa.float64())]))
         for batch in batches:
-            for part in slices(batch, at, 1_000_000):
+            for part in slices(batch, at, 500_000):
                 words, starts = word_hashes(part.column(at).to_pylist())
                 found = [[(index.ids[i], *values) for i, values in sorted(
                     index.hits(words[a:b], threshold, overlap).items())] for a, b in zip(starts, starts[1:])]

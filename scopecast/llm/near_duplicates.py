@@ -32,7 +32,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 12, 3
 TABLE_BITS, SLOTS = 18, 16
 LEAST_SHARE = 0.005
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 500_000
 
 
 def _draw_tables(seed: int = 17) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

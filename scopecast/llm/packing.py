@@ -31,7 +31,7 @@ from scopecast.llm.stages import slices, stage, table, tokenizer_file
 WINDOW = 2048
 END_ID = 1
 SHARDS = 256
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 TRIPLE_LENGTHS = 96
 
 
@@ -66,7 +66,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         tokenizer = WordTokenizer(tokenizer_path)
         narrow = tokenizer.tokenizer.get_vocab_size() <= 1 << 16
         for batch in batches:
-            for part in slices(batch, 1, 2_000_000):
+            for part in slices(batch, 1, 1_000_000):
                 rows = []
                 for doc, ids in zip(part.column(0).to_pylist(), tokenizer.encode(part.column(1).to_pylist())):
                     ids = np.append(ids, END_ID).astype("<u2" if narrow else "<u4")

@@ -46,6 +46,8 @@ def slices(batch: pa.RecordBatch, text_column: int, max_bytes: int = 8_000_000
         size += n
     if start < batch.num_rows:
         yield batch.slice(start)
+    # Workers serve many tasks; memory that one leaves behind would add up.
+    pa.default_memory_pool().release_unused()
 
 
 def tokenizer_file(name: str) -> str:
