@@ -14,7 +14,6 @@ Subpackages:
 * ``functions`` - column-level helpers (rounding, NaN handling, hashing).
 * ``operators`` - reusable DataFrame -> DataFrame building blocks.
 * ``plans``     - end-to-end jobs built from the operators.
-* ``streaming`` - empty: all inputs are bounded files.
 """
 
-__all__ = ["sources", "functions", "operators", "plans", "streaming"]
+__all__ = ["sources", "functions", "operators", "plans"]

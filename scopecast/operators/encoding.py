@@ -4,8 +4,7 @@ A vocabulary is a small, explicitly fitted value: the distinct non-null values
 of a column, sorted (text in byte order, integers numerically).  It is fitted
 once (on training rows) and reused, so holdout rows get exactly the training
 columns and an unseen value gives zeros everywhere.  Several vocabularies are
-fitted in a single Spark job, and each is capped so a high-cardinality column
-fails loudly instead of producing a table a million columns wide.
+fitted in a single Spark job, and every value is kept.
 """
 
 from __future__ import annotations
@@ -18,8 +17,6 @@ from pyspark.sql import functions as F
 
 from scopecast.functions.expressions import col_of
 
-DEFAULT_VOCAB_CAP = 1000
-
 
 @dataclass(frozen=True)
 class VocabSpec:
@@ -29,15 +26,14 @@ class VocabSpec:
     numeric: bool = False
 
 
-def fit_vocabularies(specs: Sequence[VocabSpec],
-                     cap: int = DEFAULT_VOCAB_CAP) -> dict[str, list]:
-    """Fit every vocabulary in one job; at most ``cap + 1`` rows each reach the driver."""
+def fit_vocabularies(specs: Sequence[VocabSpec]) -> dict[str, list]:
+    """Fit every vocabulary in one job; only distinct values reach the driver."""
     parts = []
     for spec in specs:
         parts.append(
             spec.df.where(F.col(spec.column).isNotNull())
             .select(F.col(spec.column).cast("string").alias("value"))
-            .distinct().limit(cap + 1)
+            .distinct()
             .select(F.lit(spec.name).alias("vocab"), "value"))
     union = parts[0]
     for p in parts[1:]:
@@ -48,18 +44,13 @@ def fit_vocabularies(specs: Sequence[VocabSpec],
     out = {}
     for spec in specs:
         values = found[spec.name]
-        if len(values) > cap:
-            raise ValueError(
-                f"vocabulary {spec.name!r} of column {spec.column!r} has more "
-                f"than {cap} values; refusing to build that many columns")
         out[spec.name] = (sorted(int(v) for v in values) if spec.numeric
                           else sorted(values))
     return out
 
 
-def fit_vocabulary(df: DataFrame, column: str, numeric: bool = False,
-                   cap: int = DEFAULT_VOCAB_CAP) -> list:
-    return fit_vocabularies([VocabSpec(column, df, column, numeric)], cap)[column]
+def fit_vocabulary(df: DataFrame, column: str, numeric: bool = False) -> list:
+    return fit_vocabularies([VocabSpec(column, df, column, numeric)])[column]
 
 
 def indicator(c: Column | str, value) -> Column:

@@ -1,7 +1,7 @@
 """The company universe: one row per entity with its train/holdout split.
 
-Training rows that are exact copies collapse to one (a company delivered
-twice); an id present in both tables counts as training.  Holdout rows get
+Rows of the same id are copies (a company delivered twice) and count once; an
+id present in both tables counts as training.  Holdout rows get
 NULL targets so both splits share one schema.
 
 Only the requested columns are read: copies agree on every column, so
@@ -30,7 +30,7 @@ def distinct_train(train: DataFrame, columns: Sequence[str] | None = None) -> Da
     cols = list(columns) if columns is not None else COMPANY_NAMES + TARGETS
     if "entity_id" not in cols:
         cols = ["entity_id"] + cols
-    return train.select(*cols).distinct()
+    return train.select(*cols).dropDuplicates(["entity_id"])
 
 
 def company_universe(train: DataFrame, holdout: DataFrame,
@@ -44,7 +44,7 @@ def company_universe(train: DataFrame, holdout: DataFrame,
     wanted = [c for c in wanted if c not in ("entity_id", SPLIT)]
     t = distinct_train(train, ["entity_id"] + wanted).withColumn(SPLIT, F.lit(TRAIN))
     h_cols = ["entity_id"] + [c for c in wanted if c not in TARGETS]
-    h = (holdout.select(*h_cols)
+    h = (holdout.select(*h_cols).dropDuplicates(["entity_id"])
          .join(train.select("entity_id"), "entity_id", "left_anti")
          .withColumn(SPLIT, F.lit(HOLDOUT)))
     for target in TARGETS:

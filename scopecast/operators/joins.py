@@ -1,9 +1,7 @@
 """Key joins of aggregated child features onto the entity table.
 
 Child tables are always aggregated to one row per key *before* joining, so a
-join can never fan out.  Strategy is left to Catalyst and AQE: aggregated
-children grow with the entity table, so nothing is forced to broadcast except
-lookups whose size is checked first (``join_lookup``).
+join can never fan out.  Strategy is left to Catalyst and AQE.
 """
 
 from __future__ import annotations
@@ -11,13 +9,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scopecast.functions.columns import fill_missing
 
-# Largest lookup table (rows) that is shipped to every task.
-BROADCAST_ROW_LIMIT = 200_000
-
 
 def join_required(df: DataFrame, features: DataFrame, key: str = "entity_id") -> DataFrame:
     """Inner equi-join: entities without a feature row are dropped."""
@@ -31,16 +25,3 @@ def join_optional(df: DataFrame, features: DataFrame, key: str = "entity_id",
     if fill:
         out = fill_missing(out, list(fill), value)
     return out
-
-
-def join_lookup(df: DataFrame, lookup: DataFrame, on, how: str = "left",
-                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a small catalogue, broadcasting it only after checking its size.
-
-    The count is a cheap job on a small table.  Beyond ``max_rows`` the join
-    stays a shuffle join, where AQE's skew handling splits hot keys (one
-    sector code may hold a large share of the big side).
-    """
-    n = lookup.count()
-    side = F.broadcast(lookup) if n <= max_rows else lookup
-    return df.join(side, on, how)

@@ -111,44 +111,3 @@ def fit_from_moments(moments: GroupMoments, features: Sequence[str], target: str
     t = moments.index(target)
     std, coef, mu, rank = solve_standardized(n, mean, comoment, idx, t, rcond)
     return LinearFit(target, list(features), n, mu, std, coef, float(mean[t]), rank)
-
-
-def group_sse(moments: GroupMoments, fit: LinearFit, target: str,
-              group) -> tuple[float, float]:
-    """(rows, sum of squared errors) of ``fit`` over one group, from moments.
-
-    The residual is linear in the variables, so its sum of squares is a
-    quadratic form in the group's shifted sums and cross products; no pass
-    over the rows is needed.  Returns the relative size of the cancellation
-    as well, through ``sse_is_reliable``.
-    """
-    n = moments.n.get(group, 0.0)
-    if n == 0:
-        return 0.0, float("nan")
-    s, p = moments.sums[group], moments.cross[group]
-    q = len(moments.names)
-    # residual = y - (intercept + sum c_j (x_j - mean_j)) written as w . u + a
-    # with u = value - shift.
-    w = np.zeros(q)
-    t = moments.index(target)
-    w[t] = 1.0
-    a = float(moments.shift[t]) - fit.intercept_scaled
-    for j, name in enumerate(fit.features):
-        if fit.std[j] > 0 and fit.coef_scaled[j] != 0:
-            c = fit.coef_scaled[j] / fit.std[j]
-            i = moments.index(name)
-            w[i] -= c
-            a -= c * (float(moments.shift[i]) - float(fit.mean[j]))
-    sse = float(w @ p @ w + 2.0 * a * (w @ s) + n * a * a)
-    return n, max(sse, 0.0)
-
-
-def sse_is_reliable(moments: GroupMoments, target: str, group, sse: float) -> bool:
-    """The quadratic form loses about log10(sum v^2 / sse) digits; trust it
-    while at least 8 of the 16 remain."""
-    t = moments.index(target)
-    n = moments.n.get(group, 0.0)
-    if n == 0:
-        return False
-    spread = float(moments.cross[group][t, t])
-    return sse > 0 and spread <= sse * 1e8

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from scopecast.functions.expressions import clean_number, round6, safe_ratio
 from scopecast.functions.reshape import to_long
 from scopecast.operators.aggregates import pivot_sum
-from scopecast.operators.joins import join_lookup
 
 KEY = "entity_id"
 LEVEL_1 = "nace_level_1_code"
@@ -112,9 +111,9 @@ def weighted_intensity(sectors: DataFrame, intensity: DataFrame,
     estimates built on them keep full precision.
     """
     cat = intensity.select(LEVEL_2, *[f for f, _ in factors]).withColumn("_matched", F.lit(True))
-    rows = join_lookup(sectors.where(F.col(KEY).isNotNull())
-                       .select(KEY, LEVEL_2, clean_number(SHARE).alias(SHARE)),
-                       cat, LEVEL_2, "left")
+    rows = (sectors.where(F.col(KEY).isNotNull())
+            .select(KEY, LEVEL_2, clean_number(SHARE).alias(SHARE))
+            .join(cat, LEVEL_2, "left"))
     w = F.col(SHARE)
     aggs = []
     for f, out in factors:

@@ -38,24 +38,6 @@ def variance_table(stats: ColumnStats, candidates: Sequence[str],
     return rows
 
 
-def candidate_stats(df: DataFrame, candidates: Sequence[str],
-                    targets: Sequence[str] = ()) -> ColumnStats:
-    """Two passes: means, then shifted moments of candidates and targets."""
-    variables = [(c, quoted(c)) for c in list(candidates) + list(targets)]
-    moments = group_moments(df, variables, column_means(df, variables))
-    return stats_from_moments(moments, targets)
-
-
-def variance_select(df: DataFrame, candidates: Sequence[str],
-                    threshold: float = 0.05) -> list[str]:
-    """Candidates whose population variance exceeds ``threshold``, in order."""
-    stats = candidate_stats(df, candidates)
-    kept = [r.feature for r in variance_table(stats, candidates, threshold) if r.kept]
-    if not kept:
-        raise ValueError(f"no feature has variance above {threshold}")
-    return kept
-
-
 def _tiny(stats: ColumnStats, c: str) -> float:
     """Variance indistinguishable from 0 given the column's magnitude."""
     eps = 2.220446049250313e-16
@@ -89,25 +71,3 @@ def correlation_table(stats: ColumnStats, candidates: Sequence[str],
             r = pearson(stats, c, t)
             out.append(CorrelationRow(t, c, i + 1, r, r is not None and abs(r) >= min_abs))
     return out
-
-
-def correlation_select(df: DataFrame, candidates: Sequence[str], target: str,
-                       min_abs: float = 0.1) -> list[str]:
-    """Candidates whose absolute Pearson correlation with ``target`` is at
-    least ``min_abs``; constant columns are never selected and never raise."""
-    stats = candidate_stats(df, candidates, [target])
-    return [row.feature for row in correlation_table(stats, candidates, [target], min_abs)
-            if row.kept]
-
-
-def standardize(df: DataFrame, features: Sequence[str], stats: ColumnStats,
-                keep: Sequence[str] = ()) -> DataFrame:
-    """(x - mean) / population deviation with fitted statistics; a constant
-    column becomes 0."""
-    cols = [quoted(k) for k in keep]
-    for f in features:
-        m, v = stats.mean[f], stats.var[f]
-        sd = math.sqrt(v) if v and v > 0 else 0.0
-        z = (quoted(f) - F.lit(m)) / F.lit(sd) if sd > 0 else F.lit(0.0)
-        cols.append(z.alias(f))
-    return df.select(*cols)

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scopecast.plans.model_jobs import FOLDS, SEED
 from scopecast.plans.runs import run_store
@@ -82,22 +83,14 @@ def ingest(spark: SparkSession, base_dir: str, store: StageStore | None = None)
     quarantine and the line report (each a committed stage)."""
     store = store or delivery_store(spark, base_dir)
     deliveries = _deliveries(spark, base_dir)
-    stages = [f"typed_{layout}" for layout in csv.LAYOUTS] + ["quarantine", "line_report"]
-    pending = [s for s in stages if store.committed(s) is None]
-    checked = None
-    if pending:
-        # Parsed once, reused by up to seven writes; lost blocks are
-        # recomputed from the source table.
-        checked = csv.data_lines(deliveries).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        typed = {layout: store.parquet(f"typed_{layout}",
-                                       lambda layout=layout: csv.typed_rows(checked, layout))
-                 for layout in csv.LAYOUTS}
-        quarantine = store.parquet("quarantine", lambda: csv.rejected_lines(checked))
-        report = store.parquet("line_report", lambda: csv.line_report(deliveries, checked))
-    finally:
-        if checked is not None:
-            checked.unpersist()
+    # Parsed lines lie apart by layout and outcome, so each table reads only its own.
+    parsed = store.parquet("parsed_lines", lambda: csv.data_lines(deliveries).withColumn(
+        "loaded", F.col("reason").isNull().cast("int")), partition_by=["layout", "loaded"])
+    loaded, rejected = parsed.where("loaded = 1"), parsed.where("loaded = 0")
+    typed = {layout: store.parquet(f"typed_{layout}", lambda layout=layout: csv.typed_rows(loaded, layout))
+             for layout in csv.LAYOUTS}
+    quarantine = store.parquet("quarantine", lambda: csv.rejected_lines(rejected))
+    report = store.parquet("line_report", lambda: csv.line_report(deliveries, parsed))
     return Ingested(store, typed, quarantine, report)
 
 

@@ -43,8 +43,12 @@ class Prepared:
 
 
 def prepare(inputs: EmissionInputs, log_target: bool = False, log_revenue: bool = False,
-            enriched: bool = False, threshold: float = VARIANCE_THRESHOLD) -> Prepared:
-    """Candidate table (checkpointed), its statistics and the variance cut."""
+            enriched: bool = False, threshold: float = VARIANCE_THRESHOLD,
+            write: bool = True) -> Prepared:
+    """Candidate table, its statistics and the variance cut.
+
+    Jobs that need only the statistics write no copy of the table.
+    """
     frame = candidate_frame(inputs)
     replace = None
     if log_revenue:
@@ -56,7 +60,7 @@ def prepare(inputs: EmissionInputs, log_target: bool = False, log_revenue: bool
         extra = extended_table(inputs).withColumn(
             "has_activity", F.col("has_activity").cast("double"))
     data = m.model_data(frame, FOLDS, SEED, replace=replace, extra=extra,
-                        extra_columns=MODEL_EXTRA_COLUMNS if enriched else ())
+                        extra_columns=MODEL_EXTRA_COLUMNS if enriched else (), write=write)
     fitted = m.fit_stats(data, m.target_specs(log_target))
     selected = m.variance_features(fitted.stats, data.candidates, threshold)
     return Prepared(data, fitted, selected)
@@ -78,7 +82,7 @@ def _variance_run(spark: SparkSession, base_dir: str, log_target: bool = False,
 def feature_variances(spark: SparkSession, base_dir: str) -> DataFrame:
     """Population variance of every candidate over the training model rows
     and whether it passes the strict 0.05 cut (unscaled values)."""
-    prep = prepare(load_inputs(spark, base_dir, with_intensity=False))
+    prep = prepare(load_inputs(spark, base_dir, with_intensity=False), write=False)
     rows = [(r.feature, r.position, r.variance, r.kept)
             for r in variance_table(prep.stats, prep.data.candidates, VARIANCE_THRESHOLD)]
     schema = "feature string, position int, variance double, kept boolean"
@@ -88,7 +92,7 @@ def feature_variances(spark: SparkSession, base_dir: str) -> DataFrame:
 def correlation_selection(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson correlation of each candidate with each target over the
     training model rows, and whether |r| reaches 0.1 (NULL r for constants)."""
-    prep = prepare(load_inputs(spark, base_dir, with_intensity=False))
+    prep = prepare(load_inputs(spark, base_dir, with_intensity=False), write=False)
     rows = [(r.target, r.feature, r.position, r.r, r.kept)
             for r in correlation_table(prep.stats, prep.data.candidates, TARGETS,
                                        MIN_ABS_CORRELATION)]

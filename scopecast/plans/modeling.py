@@ -3,8 +3,8 @@
 The whole model workflow touches the rows in a fixed, small number of Spark
 passes, however many folds and targets there are:
 
-1. build the candidate table once and checkpoint it to reliable storage
-   (lineage cut; later passes read the checkpoint);
+1. build the candidate table once and write it to the shared folder, where
+   later passes read the columns they need;
 2. one aggregate pass for the means of every candidate and target (the
    shift point that keeps the cross products well conditioned);
 3. one pass grouped by fold: counts, sums and cross products of all
@@ -22,6 +22,7 @@ order or partitioning, and both targets share them.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -30,28 +31,29 @@ from pyspark.sql import functions as F
 
 from scopecast.functions.expressions import fold_of, quoted, seeded_hash32
 from scopecast.operators.entities import HOLDOUT, SPLIT, TRAIN
-from scopecast.operators.least_squares import (RCOND, LinearFit, fit_from_moments, group_sse,
-                                               sse_is_reliable)
+from scopecast.operators.least_squares import RCOND, LinearFit, fit_from_moments
 from scopecast.operators.moments import (ColumnStats, GroupMoments, column_means, group_moments,
                                          stats_from_moments)
 from scopecast.operators.selection import correlation_table, variance_table
 from scopecast.plans.features import CandidateFrame
-from scopecast.session import checkpoint_dir
+from scopecast.session import shared_dir
 from scopecast.sources.tables import TARGETS
 
 FOLD = "fold"
 PREDICTION_NAMES = {"target_scope_1": "s1_predictions", "target_scope_2": "s2_predictions"}
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the session's shared checkpoint folder."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def written_once(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet to the shared folder and read it back, so later
+    passes read only the columns they need."""
+    path = f"{shared_dir(df.sparkSession)}/model-rows-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 @dataclass
 class ModelData:
-    """Checkpointed model rows: entity_id, split, fold, targets, candidates."""
+    """Model rows: entity_id, split, fold, targets, candidates."""
 
     table: DataFrame
     candidates: list[str]
@@ -66,7 +68,7 @@ class ModelData:
 def model_data(frame: CandidateFrame, k: int = 5, seed: int = 42,
                replace: dict[str, Column] | None = None,
                extra: DataFrame | None = None, extra_columns: Sequence[str] = (),
-               checkpoint: bool = True) -> ModelData:
+               write: bool = True) -> ModelData:
     """Candidate table plus a fold column on training rows.
 
     ``replace`` swaps a candidate's values for an expression (same name and
@@ -84,7 +86,7 @@ def model_data(frame: CandidateFrame, k: int = 5, seed: int = 42,
         candidates += list(extra_columns)
     df = df.withColumn(FOLD, F.when(F.col(SPLIT) == TRAIN, fold_of("entity_id", k, seed)))
     df = df.select("entity_id", SPLIT, FOLD, *TARGETS, *[quoted(c) for c in candidates])
-    return ModelData(reliable_checkpoint(df) if checkpoint else df, candidates)
+    return ModelData(written_once(df) if write else df, candidates)
 
 
 @dataclass(frozen=True)
@@ -230,7 +232,7 @@ def _long_by_target(df: DataFrame, keep: Sequence[str], specs: Sequence[TargetSp
     return df.select(*keep, F.inline(F.array(*structs)))
 
 
-def cv_rmse_scored(run: ModelRun, k: int = 5) -> DataFrame:
+def cv_rmse(run: ModelRun, k: int = 5) -> DataFrame:
     """target, fold, n, rmse from a scoring pass over the out-of-fold rows."""
     oof = out_of_fold(run, k)
     aggs = [F.count(F.lit(1)).alias("n")]
@@ -242,30 +244,6 @@ def cv_rmse_scored(run: ModelRun, k: int = 5) -> DataFrame:
     return out.select("target", F.col(FOLD).cast("int").alias(FOLD), "n", "rmse")
 
 
-RMSE_SCHEMA = "target string, fold int, n bigint, rmse double"
-
-
-def cv_rmse(run: ModelRun, k: int = 5) -> DataFrame:
-    """target, fold, n, rmse: root mean squared out-of-fold error per fold.
-
-    For models on the original target scale each fold's squared error is a
-    quadratic form in that fold's moments, so no scoring pass is needed.  Log
-    models (errors taken after exp) and any fold where the quadratic form
-    would cancel too many digits use the scoring pass instead.
-    """
-    if any(s.log for s in run.specs):
-        return cv_rmse_scored(run, k)
-    rows = []
-    for spec in run.specs:
-        for f in range(k):
-            n, sse = group_sse(run.moments, run.fold_fits[(spec.column, f)], spec.fit_name, f)
-            if not sse_is_reliable(run.moments, spec.fit_name, f, sse):
-                return cv_rmse_scored(run, k)
-            rows.append((spec.column, f, int(n), (sse / n) ** 0.5))
-    spark = run.data.table.sparkSession
-    return spark.createDataFrame(rows, RMSE_SCHEMA)
-
-
 def out_of_fold_long(run: ModelRun, k: int = 5) -> DataFrame:
     oof = out_of_fold(run, k)
     out = _long_by_target(oof, ["entity_id", FOLD], run.specs,

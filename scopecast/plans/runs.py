@@ -31,7 +31,7 @@ def code_fingerprint() -> str:
 def run_store(spark: SparkSession, job: str, base_dir: str, tables: list[str],
               params: dict | None = None) -> StageStore:
     base = base_dir.rstrip("/")
-    inputs = [f"{base}/{t}.parquet" for t in tables]
+    inputs = [f"{base}/{t}.{kind}" for t in tables for kind in ("parquet", "csv")]
     key = fingerprint(spark, job, {"base": base, "code": code_fingerprint(), **(params or {})},
                       inputs)
     return StageStore(spark, f"{output_root(spark)}/{job}/{key}")

@@ -10,14 +10,17 @@ persisted holdout table, so what is written is exactly what was scored.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scopecast.functions.expressions import quoted, round6
+from scopecast.functions.expressions import fold_of, quoted, round6
 from scopecast.functions.reshape import to_long
 from scopecast.operators.aggregates import score_summary
 from scopecast.operators.entities import HOLDOUT, SPLIT, TRAIN
+from scopecast.operators.least_squares import LinearFit
 from scopecast.plans import modeling as m
 from scopecast.plans.model_jobs import FOLDS, SEED, prepare
 from scopecast.plans.runs import run_store
@@ -30,45 +33,82 @@ MODEL_TABLES = ["company_train", "company_holdout", "sector_revenue", "env_activ
 PREDICTIONS = [m.PREDICTION_NAMES[t] for t in TARGETS]
 
 
+FIT_SCHEMA = ("target string, fold int, n double, features array<string>, mean array<double>, "
+              "std array<double>, coef array<double>, intercept double, rank int")
+
+
+@dataclass
+class FeatureTables:
+    """Selected feature names and the persisted tables that hold them."""
+
+    selected: list[str]
+    train: DataFrame
+    holdout: DataFrame
+
+
+def persisted_tables(inputs: EmissionInputs, store: StageStore, enriched: bool = False) -> FeatureTables:
+    """Select features and write both tables, or open the committed ones."""
+    prepared = lru_cache(lambda: prepare(inputs, enriched=enriched))
+    names = store.parquet("selected", lambda: store.spark.createDataFrame(
+        list(enumerate(prepared().selected)), "position int, feature string"))
+    selected = [r["feature"] for r in names.orderBy("position").collect()]
+    columns = ["entity_id", *[quoted(c) for c in selected]]
+    train = store.parquet("final_train", lambda: prepared().data.train().select(*columns, *TARGETS))
+    holdout = store.parquet("final_holdout", lambda: prepared().data.holdout().select(*columns))
+    return FeatureTables(selected, train, holdout)
+
+
+def _fit_rows(run: m.ModelRun) -> list[tuple]:
+    fits = run.fold_fits | {(target, None): fit for target, fit in run.final_fits.items()}
+    return [(target, fold, float(fit.n), list(fit.features), [float(x) for x in fit.mean],
+             [float(x) for x in fit.std], [float(x) for x in fit.coef_scaled],
+             float(fit.intercept_scaled), int(fit.rank)) for (target, fold), fit in fits.items()]
+
+
+def persisted_run(tables: FeatureTables, store: StageStore, cross_validate: bool = True) -> m.ModelRun:
+    """Fit on the persisted training table, or load the committed fits."""
+    specs = m.target_specs()
+    rows = tables.train.withColumns({SPLIT: F.lit(TRAIN), m.FOLD: fold_of("entity_id", FOLDS, SEED)})
+    data = m.ModelData(rows, tables.selected)
+    features = {s.column: tables.selected for s in specs}
+
+    def fitted() -> DataFrame:
+        run = m.fit_models(data, specs, features, m.fit_stats(data, specs), FOLDS, cross_validate=cross_validate)
+        return store.spark.createDataFrame(_fit_rows(run), FIT_SCHEMA)
+
+    run = m.ModelRun(data, specs, features, None, m.FOLD)
+    for r in store.parquet("fits", fitted).collect():
+        fit = LinearFit(r["target"], r["features"], r["n"], np.array(r["mean"]), np.array(r["std"]),
+                        np.array(r["coef"]), r["intercept"], r["rank"])
+        if r["fold"] is None:
+            run.final_fits[r["target"]] = fit
+        else:
+            run.fold_fits[r["target"], r["fold"]] = fit
+    return run
+
+
 @dataclass
 class PersistedModel:
     """Outputs of one persisted model run."""
 
-    store: StageStore
-    selected: list[str]
-    train_table: DataFrame
-    holdout_table: DataFrame
-    run: m.ModelRun
     predictions: DataFrame
-    fold_rmse: DataFrame
-    summary: DataFrame
     submission_path: str
 
 
 def persisted_model(inputs: EmissionInputs, store: StageStore, enriched: bool = False,
                     cross_validate: bool = True) -> PersistedModel:
-    """Select, persist the feature tables, validate, fit and write the submission."""
-    prep = prepare(inputs, enriched=enriched)
-    selected = prep.selected
-    train_cols = [quoted(c) for c in selected] + ["entity_id", *TARGETS]
-    train_table = store.parquet(
-        "final_train", lambda: prep.data.train().select(*train_cols))
-    holdout_table = store.parquet(
-        "final_holdout", lambda: prep.data.holdout().select(*[quoted(c) for c in selected],
-                                                              "entity_id"))
-    specs = m.target_specs()
-    run = m.fit_models(prep.data, specs, {s.column: selected for s in specs}, prep.fitted,
-                       FOLDS, cross_validate=cross_validate)
+    """Feature tables, fits, validation report, predictions and the submission file.
+
+    Each is a committed stage, so a restarted job goes on after the last one.
+    """
+    tables = persisted_tables(inputs, store, enriched)
+    run = persisted_run(tables, store, cross_validate)
     if cross_validate:
         fold_rmse = store.parquet("fold_rmse", lambda: m.cv_rmse(run, FOLDS))
-        summary = store.parquet("rmse_summary", lambda: score_summary(fold_rmse).select(
+        store.parquet("rmse_summary", lambda: score_summary(fold_rmse).select(
             "target", "folds", "mean_rmse", "std_rmse"))
-    else:
-        fold_rmse = summary = None
-    predictions = m.holdout_predictions(run, holdout_table)
-    path = write_submission(store, predictions)
-    return PersistedModel(store, selected, train_table, holdout_table, run, predictions,
-                          fold_rmse, summary, path)
+    predictions = m.holdout_predictions(run, tables.holdout)
+    return PersistedModel(predictions, write_submission(store, predictions))
 
 
 def _store(spark: SparkSession, base_dir: str, job: str, tables: list[str]) -> StageStore:
@@ -83,10 +123,11 @@ def emission_model(spark: SparkSession, base_dir: str) -> PersistedModel:
 def feature_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Selected features per model row, read back from the persisted wide
     train and holdout tables, in long form."""
-    model = emission_model(spark, base_dir)
+    tables = persisted_tables(load_inputs(spark, base_dir, with_intensity=False),
+                              _store(spark, base_dir, "emission_model", MODEL_TABLES))
     parts = []
-    for table, split in ((model.train_table, TRAIN), (model.holdout_table, HOLDOUT)):
-        long = to_long(table, ["entity_id"], model.selected)
+    for table, split in ((tables.train, TRAIN), (tables.holdout, HOLDOUT)):
+        long = to_long(table, ["entity_id"], tables.selected)
         parts.append(long.select("entity_id", F.lit(split).alias(SPLIT), "feature", "position",
                                  round6("value").alias("value")))
     return parts[0].unionByName(parts[1])

@@ -11,17 +11,19 @@ from pyspark.sql import SparkSession
 OUTPUT_DIR_CONF = "scopecast.output.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "scopecast") -> SparkSession:
     """Create (or reuse) a session tuned for entity-level feature jobs.
 
     AQE stays on so shuffle partitions coalesce and skewed joins split at run
     time; the UI stays off because nothing here serves pages.
     """
+    builder = SparkSession.builder
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

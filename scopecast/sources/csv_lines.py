@@ -7,11 +7,10 @@ decides where each declared column sits.  Every other non-blank line is a
 data line that either loads into the layout's typed table or goes to a
 quarantine table with the first reason it failed.
 
-The work is one narrow pass: Spark's own CSV tokenizer (``from_csv``, with
-RFC-style doubled quotes) splits each line, a regex count of commas outside
-quotes gives the field count, and strict regexes validate the number fields
-before they are cast.  Headers (one row per file) reach every task by a
-size-checked broadcast join.
+The work is one narrow pass: one pattern splits each line at the commas outside
+quotes, which gives both the fields and their number, and strict regexes
+validate the number fields before they are cast.  Headers (one row per file)
+are joined by file name.
 """
 
 from __future__ import annotations
@@ -22,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scopecast.operators.joins import join_lookup
 from scopecast.sources.tables import (ACTIVITY_COLUMNS, COMPANY_COLUMNS, GOAL_COLUMNS,
                                       SECTOR_COLUMNS, TARGET_COLUMNS)
 
@@ -39,7 +37,6 @@ LAYOUT_ROLES = {"companies": "company_train", "holdout": "company_holdout",
                 "sectors": "sector_revenue", "activities": "env_activities",
                 "goals": "sdg_commitments"}
 
-MAX_FIELDS = max(len(cols) for cols in LAYOUTS.values())
 ALL_NAMES = sorted({name for cols in LAYOUTS.values() for name, _ in cols})
 
 # Text of valid numbers: integers, decimals, scientific notation; NaN.
@@ -47,8 +44,9 @@ DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 NAN_PATTERN = r"^NaN$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 LAYOUT_PATTERN = r"_(companies|holdout|sectors|activities|goals)\.csv$"
-# Quoted sections, removed before commas are counted.
-QUOTED_PATTERN = r'"(?:[^"]|"")*"'
+# A comma and the field after it.  Quoted sections may hold commas; runs give nothing
+# back, so a field of any length needs no recursion.
+FIELD_PATTERN = r',(?:[^,"]++|"[^"]*+(?:"|$))*+'
 
 
 def _text(line: Column) -> Column:
@@ -57,14 +55,20 @@ def _text(line: Column) -> Column:
 
 
 def _fields(text: Column) -> Column:
-    """Fields of a line as an array of strings (empty field -> NULL)."""
-    schema = ", ".join(f"_c{i} string" for i in range(MAX_FIELDS + 1))
-    parsed = F.from_csv(text, schema, {"escape": '"', "mode": "PERMISSIVE"})
-    return F.array(*[parsed[f"_c{i}"] for i in range(MAX_FIELDS + 1)])
+    """Fields of a line as an array of strings.
 
+    A field in quotes loses them, and its doubled quotes become single; quotes
+    elsewhere are part of the text.
+    """
+    found = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), F.lit(0))
 
-def _field_count(text: Column) -> Column:
-    return F.size(F.split(F.regexp_replace(text, QUOTED_PATTERN, ""), ",", -1))
+    def plain(field: Column) -> Column:
+        value = F.substr(field, F.lit(2))
+        inner = F.replace(F.substr(value, F.lit(2), F.length(value) - 2), F.lit('""'), F.lit('"'))
+        quoted = F.startswith(value, F.lit('"')) & F.endswith(value, F.lit('"')) & (F.length(value) > 1)
+        return F.when(quoted, inner).otherwise(value)
+
+    return F.transform(found, plain)
 
 
 def _quote_count(text: Column) -> Column:
@@ -87,7 +91,7 @@ def _headers(lines: DataFrame) -> DataFrame:
     """One row per file: header field count and the position of every
     declared column name (0 when the header lacks it)."""
     head = lines.where(F.col("kind") == "header").select(
-        "file_name", _fields(F.col("text")).alias("_h"), _field_count(F.col("text")).alias("_hn"))
+        "file_name", _fields(F.col("text")).alias("_h"), F.size(_fields(F.col("text"))).alias("_hn"))
     return head.select("file_name", "_hn", *[
         F.array_position(F.col("_h"), F.lit(n)).cast("int").alias(f"_pos_{n}") for n in ALL_NAMES])
 
@@ -139,8 +143,8 @@ def data_lines(deliveries: DataFrame, layouts: Sequence[str] | None = None) -> D
     headers = _headers(lines)
     data = lines.where(F.col("kind") == "data").select(
         "file_name", "line_no", "layout", "text", _fields(F.col("text")).alias("_f"),
-        _field_count(F.col("text")).alias("_n"), _quote_count(F.col("text")).alias("_q"))
-    data = join_lookup(data, headers, "file_name", "left")
+        F.size(_fields(F.col("text"))).alias("_n"), _quote_count(F.col("text")).alias("_q"))
+    data = data.join(headers, "file_name", "left")
     reason = F.lit("unknown file layout")
     for layout in reversed(list(LAYOUTS)):
         reason = F.when(F.col("layout") == layout, _reason(layout)).otherwise(reason)

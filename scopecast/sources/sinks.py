@@ -22,26 +22,21 @@ from scopecast.sources.storage import StageStore
 SUBMISSION_FILE = "submission.csv"
 
 
-def write_features(store: StageStore, stage: str, df: DataFrame) -> DataFrame:
-    """Persist a feature table (committed stage) and read it back."""
-    return store.parquet(stage, lambda: df)
-
-
 def _csv_field(c) -> F.Column:
     return F.coalesce(c.cast("string"), F.lit(""))
 
 
 def submission_lines(indexed: DataFrame, columns: Sequence[str],
                      index_col: str = "row_index") -> DataFrame:
-    """Header line plus one line per row, in row-index order, as ``value``."""
+    """Header line plus one line per row as ``value``, to be sorted by ``line_order``."""
     header = ",".join([""] + list(columns))
     spark = indexed.sparkSession
-    head = spark.range(1).select(F.lit(-1).cast("bigint").alias("_order"),
+    head = spark.range(1).select(F.lit(-1).cast("bigint").alias("line_order"),
                                  F.lit(header).alias("value"))
-    body = indexed.select(F.col(index_col).alias("_order"),
+    body = indexed.select(F.col(index_col).alias("line_order"),
                           F.concat_ws(",", *[_csv_field(quoted(c))
                                              for c in [index_col, *columns]]).alias("value"))
-    return head.unionByName(body).orderBy("_order").select("value")
+    return head.unionByName(body)
 
 
 def write_submission(store: StageStore, predictions: DataFrame, key: str = "entity_id",
@@ -57,7 +52,7 @@ def write_submission(store: StageStore, predictions: DataFrame, key: str = "enti
         indexed = with_row_index(predictions, key)
         return submission_lines(indexed, columns)
 
-    return store.single_text_file(stage, SUBMISSION_FILE, build)
+    return store.single_text_file(stage, SUBMISSION_FILE, build, "line_order")
 
 
 def read_submission(spark: SparkSession, path: str,

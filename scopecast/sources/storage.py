@@ -142,13 +142,17 @@ class StageStore:
             done = self._commit(stage, attempt)
         return self.spark.read.parquet(done)
 
-    def single_text_file(self, stage: str, file_name: str, build) -> str:
-        """Committed single text file of ``stage`` built from a one-column
-        DataFrame of lines already in file order; returns its path."""
+    def single_text_file(self, stage: str, file_name: str, build, order: str) -> str:
+        """Committed single text file of ``stage``; returns its path.
+
+        ``build()`` gives the lines as ``value``; the one writing task sorts
+        them by the column ``order``.
+        """
         done = self.committed(stage)
         if done is None:
             attempt, path = self._new_attempt(stage)
-            build().coalesce(1).write.mode("errorifexists").text(path)
+            lines = build().repartition(1).sortWithinPartitions(order)
+            lines.select("value").write.mode("errorifexists").text(path)
             parts = [n for n in self.fs.list_names(path) if n.startswith("part-")]
             if len(parts) != 1:
                 raise RuntimeError(f"expected one part file in {path}, found {parts}")

@@ -90,10 +90,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     header name; an empty field is NULL, while text such as ``NA`` stays a
     value.  Casts are strict: a number that does not parse raises instead of
     becoming NULL, and a declared column missing from the header is an error.
+    All files of a folder must have the same header; another order stops the job.
     """
-    raw = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-           .option("multiLine", False).option("mode", "FAILFAST")
-           .option("inferSchema", False).csv(path))
+    reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
+              .option("multiLine", False).option("mode", "FAILFAST"))
+    first = reader.option("inferSchema", False).csv(path).schema
+    # With a given schema that is not enforced, Spark checks it against every file's header.
+    raw = reader.option("enforceSchema", False).schema(first).csv(path)
     present = set(raw.columns)
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
