@@ -98,11 +98,14 @@ def common_prefixes(strings: list[bytes]) -> np.ndarray:
     return shared
 
 
-def sorted_runs(entries: dict[tuple[bytes, bytes, int], list[tuple[bytes, int]]], shards: int) -> Iterator[tuple]:
-    """Front-coded runs, one per shard, from entries of (suffix, reversed bytes before, reach)."""
+def sorted_runs(entries: dict[tuple[bytes, bytes], list[tuple[bytes, int]]], shards: int) -> Iterator[tuple]:
+    """Front-coded runs, one per shard, from entries of (suffix, reversed bytes before).
+
+    The first byte of a suffix is its reach, so only entries of equal reach meet.
+    """
     by_shard: dict[int, list] = {}
     for key, places in entries.items():
-        by_shard.setdefault(zlib.crc32(key[0][:WINDOW - key[2]]) % shards, []).append((key, places))
+        by_shard.setdefault(zlib.crc32(key[0][:1 + WINDOW - key[0][0]]) % shards, []).append((key, places))
     for shard, own in by_shard.items():
         own.sort(key=lambda e: e[0][0])
         suffixes = [k[0] for k, _ in own]
@@ -119,7 +122,7 @@ RUN_SCHEMA = pa.schema([("shard", pa.int32()), ("shared", pa.binary()), ("tails"
 def suffix_runs(texts: DataFrame, shards: int) -> DataFrame:
     """``texts`` has columns node, raw and anchors, an array of (at, frequent)."""
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries: dict[tuple[bytes, bytes, int], list[tuple[bytes, int]]] = {}
+        entries: dict[tuple[bytes, bytes], list[tuple[bytes, int]]] = {}
 
         def flushed():
             for run in sorted_runs(entries, shards):
@@ -129,13 +132,15 @@ def suffix_runs(texts: DataFrame, shards: int) -> DataFrame:
         for batch in batches:
             for node, raw, found in zip(*batch.columns):
                 node, raw = node.as_py(), raw.as_py()
+                placed = set()  # blocks of two anchors can begin at the same place
                 for anchor in found.as_py():
                     # A frequent anchor has one entry for every BLOCK offsets.
                     step = BLOCK if anchor["frequent"] else REACH + 1
                     for shift in range(0, REACH + 1, step):
                         at, reach = anchor["at"] - shift, min(step - 1, REACH - shift)
-                        if at >= 0 and at + WINDOW - reach <= len(raw):
-                            key = (raw[at:at + WINDOW], raw[max(0, at - reach):at][::-1], reach)
+                        if at >= 0 and at + WINDOW - reach <= len(raw) and (at, reach) not in placed:
+                            placed.add((at, reach))
+                            key = (bytes([reach]) + raw[at:at + WINDOW], raw[max(0, at - reach):at][::-1])
                             entries.setdefault(key, []).append((node, at))
                 if len(entries) > RUN_ENTRIES:
                     yield from flushed()
@@ -239,9 +244,9 @@ def merged_spans(group: pa.Table) -> pa.Table:
     places = [np.frombuffer(p.as_py(), PLACE) for p in group["places"]]
     firsts = [np.cumsum(c) - c for c in copies]
     order, lengths = merged(runs)
-    sizes = np.array([runs[r][0][e] + len(runs[r][1][e]) for r, e in order])
+    sizes = np.array([runs[r][0][e] + len(runs[r][1][e]) for r, e in order]) - 1  # without the reach
     count = np.array([copies[r][e] for r, e in order])
-    least, most = repeated_offsets(np.array(lengths), sizes, [before[r][e] for r, e in order], count)
+    least, most = repeated_offsets(np.array(lengths) - 1, sizes, [before[r][e] for r, e in order], count)
     hit = [(places[r][firsts[r][e]:firsts[r][e] + copies[r][e]], least[i], most[i])
            for i, (r, e) in enumerate(order) if most[i] >= 0]
     own = np.concatenate([h[0] for h in hit]) if hit else np.zeros(0, PLACE)
