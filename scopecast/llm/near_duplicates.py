@@ -5,10 +5,12 @@ times rarity in the corpus.  Improved consistent weighted sampling draws
 signatures that two texts share as often as their weighted Jaccard similarity.
 Signatures are banded; texts in the same bucket are compared with the bucket's
 most central text, and with its smallest, by exact weighted Jaccard similarity.
-Pairs at 0.8 or more are links, and connected texts form a class.
+Pairs at 0.8 or more are links, and connected texts form a class.  Buckets whose texts
+then belong to several classes are compared again with newly drawn texts, in turns that
+go on until one finds no link.
 
-So a bucket of any size gives two pairs per member, never all pairs.  Equal texts
-are one node from the start.  Rarity comes from document counts in a hashed table
+So a bucket of any size gives a fixed number of pairs per member and turn, never all
+pairs.  Equal texts are one node from the start.  Rarity comes from document counts in a hashed table
 of fixed size that covers the whole corpus; only that table reaches the driver.
 
 Null texts count as empty, and all empty texts are equal.  Texts under five words are
@@ -30,6 +32,7 @@ from scopecast.llm.words import shingles, word_hashes
 
 SIMILARITY = 0.8
 BANDS, ROWS = 12, 3
+DRAWN = 16
 TABLE_BITS, SLOTS = 18, 16
 LEAST_SHARE = 0.005
 SLICE_BYTES = 500_000
@@ -144,21 +147,47 @@ def shingles_of_rows(values: np.ndarray) -> np.ndarray:
     return shingles(values.T.ravel(order="F"), values.shape[1])[::values.shape[1]]
 
 
-def candidate_pairs(placed: DataFrame) -> DataFrame:
+def shared_buckets(placed: DataFrame) -> DataFrame:
+    """The rows of buckets that hold more than one text."""
+    sizes = placed.groupBy("band", "bucket").agg(F.count("*").alias("n")).where("n > 1")
+    return placed.join(sizes, ["band", "bucket"])
+
+
+def candidate_pairs(shared: DataFrame) -> DataFrame:
     """Each text with the most central and the smallest text of its buckets.
 
     A text is the more central the larger its buckets are in total.
     """
-    sizes = placed.groupBy("band", "bucket").agg(F.count("*").alias("n")).where("n > 1")
-    shared = placed.join(sizes, ["band", "bucket"])
-    shared = shared.join(shared.groupBy("node").agg(F.sum("n").alias("weight")), "node")
-    leaders = shared.groupBy("band", "bucket").agg(
+    weighted = shared.join(shared.groupBy("node").agg(F.sum("n").alias("weight")), "node")
+    leaders = weighted.groupBy("band", "bucket").agg(
         F.max(F.struct("weight", "node"))["node"].alias("central"), F.min("node").alias("least"))
-    return (shared.join(leaders, ["band", "bucket"])
+    return (weighted.join(leaders, ["band", "bucket"])
             .select("node", F.explode(F.array("central", "least")).alias("leader"))
             .where("node != leader").distinct())
 
 
+def open_pairs(shared: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
+    """Pairs from buckets whose texts are still in several classes.
+
+    The classes of such a bucket are dealt to ``DRAWN`` hands, anew in every turn, and a
+    text of each hand is paired with the bucket's texts of other classes.  Buckets of up to
+    three texts need no second look: two leaders have met all their pairs.
+    """
+    classed = (shared.where("n > 3").join(labels, "node", "left")
+               .select("band", "bucket", "node", F.coalesce("label", "node").alias("label")))
+    mixed = (classed.groupBy("band", "bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+             .where("low != high").select("band", "bucket"))
+    classed = classed.join(mixed, ["band", "bucket"])
+    hand = F.pmod(F.xxhash64("label", "band", F.lit(turn)), F.lit(DRAWN))
+    drawn = F.min(F.struct(F.xxhash64("node", "band", F.lit(turn)).alias("draw"),
+                           F.col("node").alias("leader"), F.col("label").alias("leader_label")))
+    leaders = (classed.groupBy("band", "bucket", hand.alias("hand")).agg(drawn.alias("drawn"))
+               .select("band", "bucket", "drawn.leader", "drawn.leader_label"))
+    return (classed.join(leaders, ["band", "bucket"]).where("label != leader_label")
+            .select(F.least("node", "leader").alias("node"), F.greatest("node", "leader").alias("leader"))
+            .distinct())
+
+
 def verified_links(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFrame:
     """The pairs whose weighted Jaccard similarity reaches the threshold."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,16 +232,33 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
+def linked_classes(shared: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """Columns node and label of all linked texts, from turns that go on until one finds no link."""
+    links = stage(verified_links(stage(candidate_pairs(shared), "pairs"), texts, rarity), "links")
+    labels = connected(links)
+    tested, turn = None, 0
+    while True:
+        pairs = open_pairs(shared, labels, turn)
+        if tested is not None:
+            pairs = pairs.join(tested, ["node", "leader"], "left_anti")
+        pairs = stage(pairs, "pairs")
+        found = stage(verified_links(pairs, texts, rarity), "links")
+        if found.isEmpty():
+            return labels
+        links = links.unionByName(found)
+        tested = pairs if tested is None else tested.unionByName(pairs)
+        labels, turn = connected(links), turn + 1
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """One row per document: id, class_id (smallest id of its class), class_size and n_texts."""
     text = F.coalesce(F.col("text"), F.lit(""))
     named = docs.select(F.col(id_col).alias("id"), F.unhex(F.md5(text)).alias("node"), text.alias("text"))
     rarity = rarity_table(named.select("text"))
     placed = stage(buckets(named.select("node", "text"), rarity).distinct(), "buckets")
-    pairs = stage(candidate_pairs(placed), "pairs")
-    involved = pairs.select("node").union(pairs.select("leader")).distinct()
-    texts = stage(named.select("node", "text").join(involved, "node", "left_semi").dropDuplicates(["node"]), "texts")
-    labels = connected(verified_links(pairs, texts, rarity))
+    shared = stage(shared_buckets(placed), "shared-buckets")
+    texts = stage(named.select("node", "text").join(shared, "node", "left_semi").dropDuplicates(["node"]), "texts")
+    labels = linked_classes(shared, texts, rarity)
     classed = (named.select("id", "node").join(labels, "node", "left")
                .select("id", "node", F.coalesce("label", "node").alias("label")))
     classes = classed.groupBy("label").agg(F.min("id").alias("class_id"), F.count("*").alias("class_size"))
