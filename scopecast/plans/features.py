@@ -106,14 +106,20 @@ class CandidateFrame:
         return self.df.where(F.col(SPLIT) == "holdout")
 
 
-def candidate_frame(inputs: EmissionInputs,
-                    vocab: Vocabularies | None = None) -> CandidateFrame:
-    """entity_id, split, both targets (NULL for holdout) and every candidate."""
+def candidate_frame(inputs: EmissionInputs, vocab: Vocabularies | None = None,
+                    keep_unclassified: bool = False) -> CandidateFrame:
+    """entity_id, split, both targets (NULL for holdout) and every candidate.
+
+    ``keep_unclassified`` keeps companies without a classified sector row, with
+    shares of 0.
+    """
     vocab = vocab or fit_emission_vocabularies(inputs)
     companies = company_universe(inputs.train, inputs.holdout,
                                  columns=[REGION, *BASE_FEATURES, *TARGETS])
     wide = one_hot(companies, REGION, vocab.regions)
-    wide = join_required(wide, sector_share_wide(inputs.sectors, vocab.sectors))
+    shares = sector_share_wide(inputs.sectors, vocab.sectors)
+    wide = (join_optional(wide, shares, fill=sector_names(vocab.sectors)) if keep_unclassified
+            else join_required(wide, shares))
     wide = join_optional(wide, activity_net(inputs.activities), fill=[ADJUSTMENT])
     goal_cols = goal_names(vocab.goals)
     if goal_cols:

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from scopecast.functions.expressions import fold_of, quoted, round6
 from scopecast.functions.reshape import to_long
 from scopecast.operators.aggregates import score_summary
-from scopecast.operators.entities import HOLDOUT, SPLIT, TRAIN
+from scopecast.operators.entities import HOLDOUT, SPLIT, TRAIN, distinct_train
 from scopecast.operators.least_squares import LinearFit
 from scopecast.plans import modeling as m
+from scopecast.plans.features import candidate_frame
 from scopecast.plans.model_jobs import FOLDS, SEED, prepare
 from scopecast.plans.runs import run_store
 from scopecast.sources.sinks import read_submission, write_submission
@@ -153,6 +154,29 @@ def enriched_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     return persisted_model(inputs, store, enriched=True, cross_validate=False).predictions
 
 
+def company_emissions_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both emission scopes of every known company, reported or else predicted.
+
+    Holdout companies without a classified sector are scored by the same fits, with
+    sector shares of 0.  All predictions are also written as a submission file.
+    """
+    inputs = load_inputs(spark, base_dir, with_intensity=False)
+    store = _store(spark, base_dir, "emission_model", MODEL_TABLES)
+    tables = persisted_tables(inputs, store)
+    run = persisted_run(tables, store)
+    unclassified = (candidate_frame(inputs, keep_unclassified=True).holdout_rows()
+                    .join(tables.holdout.select("entity_id"), "entity_id", "left_anti")
+                    .select("entity_id", *[quoted(c) for c in tables.selected]))
+    predictions = store.parquet("all_predictions", lambda: m.holdout_predictions(run, tables.holdout).unionByName(
+        m.holdout_predictions(run, unclassified)))
+    write_submission(store, predictions, stage="full_submission")
+    scopes = ["scope_1", "scope_2"]
+    reported = distinct_train(inputs.train, ["entity_id", *TARGETS]).select(
+        "entity_id", F.lit("reported").alias("source"), *[F.col(t).alias(s) for t, s in zip(TARGETS, scopes)])
+    return reported.unionByName(predictions.select(
+        "entity_id", F.lit("predicted").alias("source"), *[F.col(p).alias(s) for p, s in zip(PREDICTIONS, scopes)]))
+
+
 def _feature_tables_sql() -> str:
     from scopecast.plans.company_jobs import CANDIDATES_RAW_SQL
     return f"""
