@@ -72,6 +72,18 @@ def test_near_duplicates(docs):
     assert [found[i] for i in range(12)] == [0, 0, 0, 3, 4, 5, 5, 5, 8, 9, 10, 11]
 
 
+def test_chain_of_edits_is_one_class(spark):
+    """Each text differs little from the next, the first and the last in most words."""
+    chain = [words(300).split()]
+    for step in range(40):
+        edited = list(chain[-1])
+        for at in (step, step + 100, step + 200):
+            edited[at] = f"edit{at}"
+        chain.append(edited)
+    rows = spark.createDataFrame([(i, " ".join(t), "own") for i, t in enumerate(chain)], DOCS)
+    assert {r["class_id"] for r in near_duplicates.near_duplicate_classes(rows).collect()} == {0}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert repeated_passages.without_repeats(none).count() == 0
