@@ -62,7 +62,7 @@ def test_forest_beats_the_mean_on_held_out_rows(spark, sf001):
     cv = tj.tree_model_cv_rmse(spark, sf001).toPandas()
     assert sorted(zip(cv.target, cv.fold)) == sorted(
         (t, f) for t in ("target_scope_1", "target_scope_2") for f in range(5))
-    train, _ = tj._assembled(spark, sf001)
+    train = tj.prepare(tj.load_inputs(spark, sf001, with_intensity=False)).data.train()
     rows = train.select("fold", "target_scope_1", "target_scope_2").toPandas()
     for t, g in cv.groupby("target"):
         sse, base_sse = 0.0, 0.0
