@@ -6,11 +6,12 @@ signatures that two texts share as often as their weighted Jaccard similarity.
 Signatures are banded; texts in the same bucket are compared with the bucket's
 most central text, and with its smallest, by exact weighted Jaccard similarity.
 Pairs at 0.8 or more are links, and connected texts form a class.  Buckets whose texts
-then belong to several classes are compared again with newly drawn texts, in turns that
-go on until one finds no link.
+then belong to several classes are compared again with a few drawn texts.  The texts of
+buckets that are still mixed are at last matched by their rarest runs: two texts of
+different classes that reach the threshold always share one of those.
 
-So a bucket of any size gives a fixed number of pairs per member and turn, never all
-pairs.  Equal texts are one node from the start.  Rarity comes from document counts in a hashed table
+So a bucket of any size first gives a fixed number of pairs per member, and the last step
+only pairs texts that could still be similar enough.  Equal texts are one node from the start.  Rarity comes from document counts in a hashed table
 of fixed size that covers the whole corpus; only that table reaches the driver.
 
 Null texts count as empty, and all empty texts are equal.  Texts under five words are
@@ -28,13 +29,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scopecast.llm.stages import slices, stage, table
-from scopecast.llm.words import shingles, word_hashes
+from scopecast.llm.words import STEP, mixed, shingles, word_hashes
 
 SIMILARITY = 0.8
 BANDS, ROWS = 12, 3
 DRAWN = 16
 TABLE_BITS, SLOTS = 18, 16
 LEAST_SHARE = 0.005
+# Ratio of the largest to the smallest total weight in a size class.
+SIZE_RATIO = 1.05
 SLICE_BYTES = 500_000
 
 
@@ -82,12 +85,8 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(shared / total) if total else 1.0
 
 
-def rarity_table(texts: DataFrame) -> np.ndarray:
-    """Weight factor of a run by the hashed number of texts that hold it, from 1 to 1.5.
-
-    Runs in ``LEAST_SHARE`` of all texts or fewer get the most.  A cell's count errs by
-    the runs that share the cell, a constant share of the texts at any size.
-    """
+def holder_counts(texts: DataFrame) -> tuple[np.ndarray, int]:
+    """Per cell of hashed runs, how many texts hold one of its runs; and the number of texts."""
     slot_size = (1 << TABLE_BITS) // SLOTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,8 +118,18 @@ def rarity_table(texts: DataFrame) -> np.ndarray:
     parts = texts.mapInArrow(count, schema).groupBy("slot", "part").applyInArrow(add, schema)
     slots = parts.groupBy("slot").applyInArrow(add, schema).toPandas().sort_values("slot")
     if slots.empty:
-        return np.ones(1 << TABLE_BITS)
-    share = np.concatenate([np.frombuffer(c, "i8") for c in slots["cells"]]) / slots["n"].iloc[0]
+        return np.zeros(1 << TABLE_BITS, "i8"), 0
+    return np.concatenate([np.frombuffer(c, "i8") for c in slots["cells"]]), int(slots["n"].iloc[0])
+
+
+def rarity_table(texts: DataFrame) -> np.ndarray:
+    """Weight factor of a run by the hashed number of texts that hold it, from 1 to 1.5.
+
+    Runs in ``LEAST_SHARE`` of all texts or fewer get the most.  A cell's count errs by
+    the runs that share the cell, a constant share of the texts at any size.
+    """
+    held, n = holder_counts(texts)
+    share = held / max(n, 1)
     return 1 + 0.5 * np.log(np.clip(share, LEAST_SHARE, 1)) / np.log(LEAST_SHARE)
 
 
@@ -166,20 +175,26 @@ def candidate_pairs(shared: DataFrame) -> DataFrame:
             .where("node != leader").distinct())
 
 
-def open_pairs(shared: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
-    """Pairs from buckets whose texts are still in several classes.
+def mixed_buckets(shared: DataFrame, labels: DataFrame) -> DataFrame:
+    """Columns band, bucket, node and label of the buckets whose texts are still in several classes.
 
-    The classes of such a bucket are dealt to ``DRAWN`` hands, anew in every turn, and a
-    text of each hand is paired with the bucket's texts of other classes.  Buckets of up to
-    three texts need no second look: two leaders have met all their pairs.
+    Buckets of two texts need no second look: their only pair has been compared.
     """
-    classed = (shared.where("n > 3").join(labels, "node", "left")
+    classed = (shared.where("n > 2").join(labels, "node", "left")
                .select("band", "bucket", "node", F.coalesce("label", "node").alias("label")))
-    mixed = (classed.groupBy("band", "bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-             .where("low != high").select("band", "bucket"))
-    classed = classed.join(mixed, ["band", "bucket"])
-    hand = F.pmod(F.xxhash64("label", "band", F.lit(turn)), F.lit(DRAWN))
-    drawn = F.min(F.struct(F.xxhash64("node", "band", F.lit(turn)).alias("draw"),
+    several = (classed.groupBy("band", "bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+               .where("low != high").select("band", "bucket"))
+    return classed.join(several, ["band", "bucket"])
+
+
+def drawn_pairs(classed: DataFrame) -> DataFrame:
+    """Pairs of mixed buckets with a few drawn texts.
+
+    The classes of such a bucket are dealt to ``DRAWN`` hands, and a text of each hand is
+    paired with the bucket's texts of other classes.
+    """
+    hand = F.pmod(F.xxhash64("label", "band"), F.lit(DRAWN))
+    drawn = F.min(F.struct(F.xxhash64("node", "band").alias("draw"),
                            F.col("node").alias("leader"), F.col("label").alias("leader_label")))
     leaders = (classed.groupBy("band", "bucket", hand.alias("hand")).agg(drawn.alias("drawn"))
                .select("band", "bucket", "drawn.leader", "drawn.leader_label"))
@@ -188,6 +203,66 @@ def open_pairs(shared: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
             .distinct())
 
 
+def match_keys(runs: np.ndarray, weights: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a text, of which it shares one with every text that is similar enough, and their sides.
+
+    Runs are taken from the rarest on.  Two texts of total weights a and b reach the
+    threshold t only if they share t / (1 + t) * (a + b), so their first common run comes
+    before less than that is left of either.  How much that is depends on the other text's
+    weight, so a key is a run with the size classes of both texts.  The side is -1 for the
+    text of the smaller class, 1 for the larger and 0 in equal classes; opposite sides meet.
+    """
+    if not len(runs):
+        return runs, np.zeros(0, "i4")
+    order = np.lexsort((runs, held[runs >> np.uint64(64 - TABLE_BITS)]))
+    left = np.cumsum(weights[order][::-1])[::-1]
+    total, ratio = left[0], np.log(SIZE_RATIO)
+    own = int(np.floor(np.log(total) / ratio))
+    reach = int(np.ceil(-np.log(SIMILARITY) / ratio)) + 1
+    keys, sides = [], []
+    for other in range(own - reach, own + reach + 1):
+        least = max(SIZE_RATIO ** other, SIMILARITY * total)
+        needed = SIMILARITY / (1 + SIMILARITY) * (total + least) * (1 - 1e-9)
+        n = np.searchsorted(-left, -needed, side="right")
+        sizes = (min(own, other) * 4096 + max(own, other)) * STEP % (1 << 64)
+        keys.append(mixed(runs[order[:n]] + np.uint64(sizes)))
+        sides.append(np.full(n, np.sign(own - other), "i4"))
+    return np.concatenate(keys), np.concatenate(sides)
+
+
+def matched_pairs(classed: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """All pairs of texts of different classes that could reach the threshold, from mixed buckets."""
+    still_open = stage(texts.join(classed.select("node", "label").distinct(), "node").select("node", "label", "text"), "open")
+    held, _ = holder_counts(still_open.select("text"))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, 2, SLICE_BYTES):
+                words, starts = word_hashes(part.column(2).to_pylist())
+                keys = [match_keys(*weighted_runs(words[a:b], rarity), held) for a, b in zip(starts, starts[1:])]
+                own = pa.array(np.repeat(np.arange(len(keys)), [len(k) for k, _ in keys]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate([k for k, _ in keys]).view("i8")),
+                     pa.array(np.concatenate([side for _, side in keys])),
+                     part.column(0).take(own), part.column(1).take(own)], names=["key", "side", "node", "label"])
+
+    keyed = still_open.mapInArrow(find, "key long, side int, node binary, label binary")
+    several = (keyed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"),
+                                        (F.min("side") + F.max("side")).alias("sides"))
+               .where("low != high AND sides = 0").select("key"))
+    keyed = stage(keyed.join(several, "key"), "keys")
+    # Classes are paired first, so texts of one class never meet.
+    classes = keyed.select("key", "side", "label").distinct()
+    facing = (classes.join(classes.select("key", (-F.col("side")).alias("side"), F.col("label").alias("leader_label")),
+                           ["key", "side"])
+              .where("label < leader_label"))
+    others = keyed.select("key", (-F.col("side")).alias("side"), F.col("label").alias("leader_label"),
+                          F.col("node").alias("leader"))
+    return (keyed.join(facing, ["key", "side", "label"]).join(others, ["key", "side", "leader_label"])
+            .select(F.least("node", "leader").alias("node"), F.greatest("node", "leader").alias("leader"))
+            .distinct())
+
+
 def verified_links(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFrame:
     """The pairs whose weighted Jaccard similarity reaches the threshold."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,21 +308,21 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def linked_classes(shared: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """Columns node and label of all linked texts, from turns that go on until one finds no link."""
-    links = stage(verified_links(stage(candidate_pairs(shared), "pairs"), texts, rarity), "links")
+    """Columns node and label of all linked texts.
+
+    Leaders and drawn texts join most classes cheaply; then all pairs left are matched.
+    """
+    def verified(pairs: DataFrame) -> DataFrame:
+        return stage(verified_links(stage(pairs, "pairs"), texts, rarity), "links")
+
+    links = verified(candidate_pairs(shared))
     labels = connected(links)
-    tested, turn = None, 0
-    while True:
-        pairs = open_pairs(shared, labels, turn)
-        if tested is not None:
-            pairs = pairs.join(tested, ["node", "leader"], "left_anti")
-        pairs = stage(pairs, "pairs")
-        found = stage(verified_links(pairs, texts, rarity), "links")
-        if found.isEmpty():
-            return labels
-        links = links.unionByName(found)
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        labels, turn = connected(links), turn + 1
+    for further in (drawn_pairs, lambda classed: matched_pairs(classed, texts, rarity)):
+        found = verified(further(mixed_buckets(shared, labels)))
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            labels = connected(links)
+    return labels
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:

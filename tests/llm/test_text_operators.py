@@ -84,6 +84,18 @@ def test_chain_of_edits_is_one_class(spark):
     assert {r["class_id"] for r in near_duplicates.near_duplicate_classes(rows).collect()} == {0}
 
 
+def test_near_duplicates_among_many_texts_from_one_template(spark, monkeypatch):
+    """All texts share most of their words and so their buckets; only 100 pairs are near copies."""
+    monkeypatch.setattr(near_duplicates, "DRAWN", 1)
+    letters = np.random.default_rng(3).choice(list("abcdefghiklmnoprstu"), (7700, 7))
+    template, *own = np.split(np.array(["".join(w) for w in letters]), range(200, 7700, 25))
+    for i in range(1, 200, 2):
+        own[i] = np.concatenate([own[i - 1][:19], own[i][:6]])
+    rows = spark.createDataFrame([(i, " ".join([*template, *t]), "own") for i, t in enumerate(own)], DOCS)
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(rows).collect()}
+    assert [i for i in range(300) if found[i] != (i - i % 2 if i < 200 else i)] == []
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert repeated_passages.without_repeats(none).count() == 0
