@@ -24,51 +24,28 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from scopecast.llm.stages import slices, stage, table, tokenizer_file
+from scopecast.llm.transducer import PIECE, pieces, transducer
 
 WINDOW = 2048
 END_ID = 1
 SHARDS = 256
-CACHED_WORDS = 200_000
 TRIPLE_LENGTHS = 96
 
 
-class WordTokenizer:
-    """Encodes space-separated words one by one and remembers them.
-
-    That equals encoding whole texts for vocabularies that drop white space.
-    """
-
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {"": b""}
-
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        wanted = {w for ws in words for w in ws}
-        new = [w for w in wanted if w not in self.known]
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {"": b""}
-            new = [w for w in wanted if w]
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            coded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, coded))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, ws)), "<u4") for ws in words]
-
-
 def token_pieces(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Full windows and the remainder of every document, ids as unsigned 16 or 32 bit."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
-        narrow = tokenizer.tokenizer.get_vocab_size() <= 1 << 16
+        machine = transducer(tokenizer_path)
+        narrow = machine.library.get_vocab_size() <= 1 << 16
         for batch in batches:
-            for part in slices(batch, 1, 1_000_000):
-                rows = []
-                for doc, ids in zip(part.column(0).to_pylist(), tokenizer.encode(part.column(1).to_pylist())):
+            for part in slices(batch, 1, PIECE):
+                texts, rows = part.column(1).to_pylist(), []
+                coded = (machine.encode(texts) if len(texts) > 1 else
+                         [np.concatenate([machine.encode([p])[0] for p in pieces(texts[0] or "")])])
+                for doc, ids in zip(part.column(0).to_pylist(), coded):
                     ids = np.append(ids, END_ID).astype("<u2" if narrow else "<u4")
                     rows += [(doc, s, min(WINDOW, len(ids) - s), len(ids), ids[s:s + WINDOW].tobytes())
                              for s in range(0, len(ids), WINDOW)]
@@ -175,14 +152,14 @@ def packed_pieces(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for r in zip(*(batch.column(c).to_pylist() for c in (
-                    "doc_id", "start", "length", "doc_tokens", "ids", "shard", "rank"))):
-                doc, start, length, total, raw, own, rank = r
-                ids = np.frombuffer(raw, "<u2" if len(raw) == 2 * length else "<u4").astype("<u4")
-                rows += [(doc, start + a, n, total, sequence, offset, layout.padded(sequence), ids[a:a + n].tobytes())
-                         for a, n, sequence, offset in layout.places(length, own, rank)]
-            if rows:
+            for part in slices(batch, batch.schema.get_field_index("ids"), PIECE):
+                rows = []
+                for r in zip(*(part.column(c).to_pylist() for c in (
+                        "doc_id", "start", "length", "doc_tokens", "ids", "shard", "rank"))):
+                    doc, start, length, total, raw, own, rank = r
+                    ids = np.frombuffer(raw, "<u2" if len(raw) == 2 * length else "<u4").astype("<u4")
+                    rows += [(doc, start + a, n, total, sequence, offset, layout.padded(sequence),
+                              ids[a:a + n].tobytes()) for a, n, sequence, offset in layout.places(length, own, rank)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), (
                         batch.schema.field("doc_id").type, *[pa.int64()] * 6, pa.binary()))],

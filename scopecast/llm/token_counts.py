@@ -1,326 +1,25 @@
-"""Count tokens without tokenising: the tokenizer compiled to a counting transducer.
+"""Count the tokens of documents without tokenising them.
 
-A byte-pair vocabulary splits a run of letters, a digit or a run of signs in one way only,
-and two neighbouring tokens of that split depend on nothing but each other.  So reading a
-run byte by byte needs a finite memory: the places where a token that is still open may
-have begun, each with the token before it and the number of tokens up to it.  These
-memories are the states of a deterministic transducer.  A transition gives out the number
-of tokens that no later byte can take back, and the last byte of a run gives out the rest.
-States and transitions are compiled when a text first needs them.
-
-Texts are cut into chunks that all advance together, one byte per step.  Most chunks
-begin where a run begins.  A run longer than a chunk is cut inside, and what such a
-chunk does depends on the state before it: its map from states to states and counts is
-worked out for all states that can occur there.  A prefix scan composes the maps of all
-chunks in a logarithmic number of steps and so gives the count of every document.
+The tokenizer is compiled to a transducer whose transitions carry the number of tokens they
+give out.  Chunks of text run through it side by side, and a prefix scan composes what they do.
 
 Null texts are empty and hold no token.  Strings of the vocabulary's special tokens count
-as one token each, as in the library's default.  Repeated rows and ids are counted row by row.
+as one token each, as in the library's default.  Very long texts are read piece by piece.  Repeated
+rows and ids are counted row by row.
 """
 
 from __future__ import annotations
 
-import json
-import re
-import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Tokenizer
 
 from scopecast.llm.stages import slices, table, tokenizer_file
+from scopecast.llm.transducer import PIECE, pieces, transducer
 
 LIMIT = 2048
-CHUNK = 256
-LONG_RUN = 8192
-BLOCK = 128
-SLICE_BYTES = 1_000_000
-# A worker that has compiled more states starts afresh, which bounds its memory.
-MOST_STATES = 200_000
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-END = 256  # added to the last byte of a run
-NEVER = 1 << 60
-UNKNOWN, SPACE, LETTER, DIGIT, SIGN = 0, 1, 2, 3, 4
-
-
-def byte_letters() -> list[str]:
-    """The character that stands for each byte in a byte-level vocabulary."""
-    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    hidden = iter(range(256, 512))
-    return [chr(b) if b in shown else chr(next(hidden)) for b in range(256)]
-
-
-class MergeRules:
-    """Which tokens may stand side by side, and the tree of all tokens."""
-
-    def __init__(self, spec: dict):
-        vocabulary, ending = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
-        self.rank: dict[tuple[int, int], int] = {}
-        self.left_edge: dict[int, list[tuple[int, int]]] = {}
-        self.right_edge: dict[int, list[tuple[int, int]]] = {}
-        spelled: dict[int, tuple[int, ...]] = {}
-        for byte, letter in enumerate(byte_letters()):
-            for symbol, name in ((byte, letter), (byte + END, letter + ending)):
-                token = vocabulary[name]
-                spelled[token] = (symbol,)
-                self.left_edge[token] = self.right_edge[token] = [(token, NEVER)]
-        self.child: dict[int, int] = {}
-        self.token_at = [-1]
-        merges = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in spec["model"]["merges"]]
-        self.rank.update(((a, b), k) for k, (a, b, _) in enumerate(merges))
-        for token in spelled:
-            self._add(token, spelled[token])
-        for k, (a, b, token) in enumerate(merges):
-            # The edge of a token while it grows, each with the merge that ends it.
-            self.left_edge[token] = [*self.left_edge[a][:-1], (a, k), (token, NEVER)]
-            self.right_edge[token] = [*self.right_edge[b][:-1], (b, k), (token, NEVER)]
-            spelled[token] = spelled[a] + spelled[b]
-            if not self._merges(a, b, but=k):
-                self._add(token, spelled[token])
-        self.parents = {key >> 9 for key in self.child}
-        self.known: dict[int, bool] = {}
-
-    def _add(self, token: int, symbols: tuple[int, ...]) -> None:
-        node = 0
-        for s in symbols:
-            node = self.child.setdefault(node << 9 | s, len(self.token_at))
-            if node == len(self.token_at):
-                self.token_at.append(-1)
-        self.token_at[node] = token
-
-    def _merges(self, a: int, b: int, but: int = -1) -> bool:
-        """Whether a merge across the border comes before both tokens are complete."""
-        for x, end_x in self.right_edge[a]:
-            for y, end_y in self.left_edge[b]:
-                k = self.rank.get((x, y), NEVER)
-                if k < end_x and k <= end_y and k not in (but, NEVER):
-                    return True
-        return False
-
-    def neighbours(self, a: int, b: int) -> bool:
-        if a < 0:
-            return True
-        key = a << 32 | b
-        if key not in self.known:
-            self.known[key] = not self._merges(a, b)
-        return self.known[key]
-
-
-class CountingTransducer:
-    """Counts tokens of whole texts as ``tokenizers`` would for the same file."""
-
-    def __init__(self, path: str):
-        self.library = Tokenizer.from_file(path)
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
-        steps = [s["type"] for s in (spec["normalizer"] or {}).get("normalizers", [])]
-        split = (spec["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0]
-        if steps != ["NFC", "Replace", "Lowercase"] or split.get("pattern") != {"Regex": SPLIT}:
-            raise ValueError(f"{path} is not a lower-case byte-pair vocabulary with word ends")
-        names = sorted((t["content"] for t in spec["added_tokens"]), key=len, reverse=True)
-        self.special = re.compile("|".join(map(re.escape, names)) or r"(?!)")
-        self.rules = MergeRules(spec)
-        self.kinds = np.zeros(0x110000, "u1")
-        self._forget()
-
-    def _forget(self) -> None:
-        start = ((0, -1, 0),)
-        self.states, self.numbers = [start], {start: 0}
-        self.columns = np.full(2 * END, -1, "i8")
-        self.used = 0
-        # Next state and count of each transition, 0 if not compiled yet.
-        self.moves = np.zeros((1024, 64), "i4")
-
-    def _compile(self, state: int, symbol: int) -> tuple[int, int]:
-        """Next state and tokens given out."""
-        rules, still_open, ended = self.rules, [], None
-        for node, before, count in self.states[state]:
-            node = rules.child.get(node << 9 | symbol)
-            if node is None:
-                continue
-            token = rules.token_at[node]
-            if ended is None and token >= 0 and rules.neighbours(before, token):
-                ended = (0, token, count + 1)
-            if node in rules.parents:
-                still_open.append((node, before, count))
-        if symbol >= END:
-            return 0, ended[2]
-        still_open.append(ended)
-        sure = min(count for _, _, count in still_open)
-        memory = tuple((node, before, count - sure) for node, before, count in still_open)
-        number = self.numbers.setdefault(memory, len(self.states))
-        if number == len(self.states):
-            self.states.append(memory)
-        return number, sure
-
-    def _advance(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """One step of many chunks: their next states and the tokens given out."""
-        columns = self.columns[symbols]
-        move = self.moves[states, columns]
-        missing = np.flatnonzero((move == 0) | (columns < 0))
-        if len(missing):
-            for key in np.unique(states[missing] << 9 | symbols[missing]).tolist():
-                state, symbol = key >> 9, key & 511
-                if self.columns[symbol] < 0:
-                    self.columns[symbol], self.used = self.used, self.used + 1
-                target, count = self._compile(state, symbol)
-                rows, width = self.moves.shape
-                if len(self.states) > rows or self.used > width:
-                    larger = np.zeros((rows * (1 + (len(self.states) > rows)), width + 64 * (self.used > width)), "i4")
-                    larger[:rows, :width] = self.moves
-                    self.moves = larger
-                self.moves[state, self.columns[symbol]] = (target << 8 | count) + 1
-            move = self.moves[states, self.columns[symbols]]
-        return (move - 1) >> 8, (move - 1) & 0xFF
-
-    def _run(self, stream: np.ndarray, first: np.ndarray, sizes: np.ndarray, states: np.ndarray
-             ) -> tuple[np.ndarray, np.ndarray]:
-        """Last state and count of chunks that begin in the given states.
-
-        After every block, chunks that have come to the same place and state go on as one.
-        """
-        out, counts = np.zeros(len(first), "i8"), np.zeros(len(first), "i8")
-        owner = np.arange(len(first))  # where each chunk's results are worked out
-        done = 0
-        while len(first):
-            order = np.argsort(-sizes, kind="stable")
-            first, sizes, states = first[order], sizes[order], states[order].copy()
-            given = np.zeros(len(first), "i8")
-            for step in range(min(BLOCK, int(sizes[0]))):
-                n = len(sizes) if sizes[-1] > step else int(np.searchsorted(-sizes, -step))
-                states[:n], new = self._advance(states[:n], stream[first[:n] + step])
-                given[:n] += new
-            place = np.empty(len(order), "i8")
-            place[order] = np.arange(len(order))
-            live = owner >= 0
-            at = place[owner[live]]
-            counts[live] += given[at]
-            out[live] = states[at]
-            done += BLOCK
-            further = int(np.searchsorted(-sizes, -BLOCK))
-            same = np.full(len(order), -1, "i8")
-            if further:
-                _, one, same[:further] = np.unique(first[:further] << 32 | states[:further], return_index=True,
-                                                   return_inverse=True)
-                first, sizes, states = first[one] + BLOCK, sizes[one] - BLOCK, states[one]
-            else:
-                first = first[:0]
-            owner[live] = same[at]
-        return out, counts
-
-    def _symbols(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Bytes of all runs, the last of each marked, and where each text's begin and the last's end."""
-        joined = "\n".join(texts) + "\n"
-        codes = np.frombuffer(joined.encode("utf-32-le"), "<u4")
-        for code in np.unique(codes[self.kinds[codes] == UNKNOWN]).tolist():
-            pieces = self.library.pre_tokenizer.pre_tokenize_str(chr(code) * 2 + "x")
-            self.kinds[code] = {1: LETTER if pieces[0][1][0] == 0 else SPACE, 2: SIGN, 3: DIGIT}[len(pieces)]
-        kinds = self.kinds[codes]
-        before = np.concatenate([[SPACE], kinds[:-1]])
-        begins = (kinds != before) | (kinds == DIGIT)
-        # An apostrophe that begins a run takes the ending after it, as in "don't".
-        marks = np.flatnonzero((codes == ord("'")) & begins)
-        follow = np.concatenate([codes, [0, 0]])
-        one, two = follow[marks + 1], follow[marks + 2]
-        short = np.isin(one, [ord(c) for c in "stmd"])
-        long = np.isin(one * 0x10000 + two, [ord(a) * 0x10000 + ord(b) for a, b in ("re", "ve", "ll")])
-        begins[marks[short | long] + 1] = False
-        begins[marks[short] + 2] = True
-        begins[marks[long & ~short] + 3] = True
-        raw = np.frombuffer(joined.encode(), "u1")
-        heads = np.flatnonzero((raw & 0xC0) != 0x80)
-        ends = np.flatnonzero((kinds != SPACE)[:-1] & begins[1:])
-        stream = raw.astype("i8")
-        stream[heads[ends + 1] - 1] += END
-        held = np.repeat(kinds != SPACE, np.diff(np.append(heads, len(raw))))
-        borders = np.cumsum([0] + [len(t) + 1 for t in texts])
-        kept = np.concatenate([[0], np.cumsum(held)])
-        return stream[held], kept[np.append(heads, len(raw))[borders]]
-
-    def _chunks(self, stream: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where chunks begin, and whether that is inside a run."""
-        runs = np.concatenate([[0], np.flatnonzero(stream >= END) + 1])
-        sizes = np.diff(runs)
-        runs = runs[:-1]
-        part = runs // CHUNK
-        starts = runs[np.concatenate([[True], part[1:] != part[:-1]])]
-        inner = [np.arange(a + size, a + n, size) for a, n in zip(runs[sizes > LONG_RUN], sizes[sizes > LONG_RUN])
-                 for size in [max(LONG_RUN, int(n) // 64)]]
-        inside = np.concatenate(inner) if inner else np.zeros(0, "i8")
-        starts = np.unique(np.concatenate([starts, inside, borders[borders < len(stream)]]))
-        return starts, np.isin(starts, inside)
-
-    def count(self, texts: list[str | None]) -> np.ndarray:
-        """Number of tokens of each text."""
-        if len(self.states) > MOST_STATES:
-            self._forget()
-        plain = [self.special.subn("\n", t or "") for t in texts]
-        counts = np.array([n for _, n in plain], "i8")
-        # The library lowers every character on its own, so a sigma has no final form.
-        stream, borders = self._symbols([unicodedata.normalize("NFC", t).replace("Σ", "σ").lower() for t, _ in plain])
-        if not len(stream):
-            return counts
-        starts, inside = self._chunks(stream, borders)
-        sizes = np.diff(np.append(starts, len(stream)))
-        out, given = self._run(stream, starts, sizes, np.zeros(len(starts), "i8"))
-        maps, totals, entries = [out], [given], [0]
-        inner = np.flatnonzero(inside)
-        while True:
-            reached = np.unique(np.concatenate([m[inner - 1] for m in maps])) if len(inner) else np.zeros(0, "i8")
-            new = np.setdiff1d(reached, entries)
-            if not len(new):
-                break
-            ends, sums = self._run(stream, np.tile(starts[inner], len(new)), np.tile(sizes[inner], len(new)),
-                                   np.repeat(new, len(inner)))
-            for state, m, n in zip(new.tolist(), ends.reshape(len(new), -1), sums.reshape(len(new), -1)):
-                entries.append(state)
-                maps.append(out.copy())
-                totals.append(given.copy())
-                maps[-1][inner], totals[-1][inner] = m, n
-        order = np.argsort(entries)
-        leads = order[np.searchsorted(np.array(entries), np.array(maps).T, sorter=order).clip(0, len(entries) - 1)]
-        total = scanned(leads, np.array(totals).T)
-        before = np.concatenate([[0], total])[np.searchsorted(starts, borders)]
-        return counts + np.diff(before)
-
-
-def scanned(leads: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Compose the maps of all chunks up to each one; totals from the first state on.
-
-    ``leads[chunk, state]`` is the state after a chunk and ``counts`` what it gives out.
-    """
-    reach = 1
-    while reach < len(leads):
-        middle = leads[:-reach]
-        counts = np.concatenate([counts[:reach], counts[:-reach] + np.take_along_axis(counts[reach:], middle, 1)])
-        leads = np.concatenate([leads[:reach], np.take_along_axis(leads[reach:], middle, 1)])
-        reach *= 2
-    return counts[:, 0]
-
-
-def pieces(text: str, size: int = SLICE_BYTES) -> Iterator[str]:
-    """Cut a very long text before spaces, where no token can span the cut."""
-    start = 0
-    while len(text) - start > size:
-        cut = text.rfind(" ", start + 1, start + size)
-        cut = cut if cut > 0 else text.find(" ", start + size)
-        if cut < 0:
-            break
-        yield text[start:cut]
-        start = cut
-    yield text[start:]
-
-
-_compiled: dict[str, CountingTransducer] = {}
-
-
-def transducer(path: str) -> CountingTransducer:
-    """The transducer of a vocabulary, compiled once per worker."""
-    if path not in _compiled:
-        _compiled[path] = CountingTransducer(path)
-    return _compiled[path]
 
 
 def with_token_counts(docs: DataFrame, tokenizer_path: str, limit: int = LIMIT) -> DataFrame:
@@ -329,7 +28,7 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str, limit: int = LIMIT)
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = transducer(tokenizer_path)
         for batch in batches:
-            for part in slices(batch, 1, SLICE_BYTES):
+            for part in slices(batch, 1, PIECE):
                 texts = part.column(1).to_pylist()
                 n = (machine.count(texts) if len(texts) > 1 else
                      np.array([sum(int(machine.count([p])[0]) for p in pieces(texts[0] or ""))]))

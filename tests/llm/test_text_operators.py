@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from scopecast.llm import (archives, chat_format, decontamination, near_duplicates, nearest, packing,
                            personal_data, repeated_passages, toxicity, url_rules)
@@ -107,7 +108,7 @@ def test_empty_tables(spark, docs):
 def test_packing_keeps_every_id_once(docs, texts):
     path = os.environ["TOKENIZER_DIR"] + "/word_bpe_49k.json"
     rows = packing.packed_pieces(docs, path).collect()
-    tokenizer = packing.Tokenizer.from_file(path)
+    tokenizer = Tokenizer.from_file(path)
     for i, text in enumerate(texts):
         own = sorted((r for r in rows if r["doc_id"] == i), key=lambda r: r["start"])
         ids = np.frombuffer(b"".join(r["ids"] for r in own), "<u4").tolist()

@@ -6,7 +6,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from scopecast.llm import token_counts
+from scopecast.llm import token_counts, transducer
 from scopecast.llm.stages import tokenizer_file
 
 draw = random.Random(4)
@@ -38,8 +38,8 @@ def test_odd_texts(spark, path, expected):
 
 
 def test_random_strings_and_forgotten_states(path, expected, monkeypatch):
-    monkeypatch.setattr(token_counts, "MOST_STATES", 300)
-    machine = token_counts.CountingTransducer(path)
+    monkeypatch.setattr(transducer, "MOST_STATES", 300)
+    machine = transducer.TokenTransducer(path)
     letters = "aaaeeinnorstth'' .,!1éß\n"
     for _ in range(20):
         texts = ["".join(draw.choice(letters) for _ in range(draw.randrange(400))) for _ in range(30)]
@@ -47,20 +47,20 @@ def test_random_strings_and_forgotten_states(path, expected, monkeypatch):
 
 
 def test_short_chunks_compose(path, expected, monkeypatch):
-    monkeypatch.setattr(token_counts, "CHUNK", 8)
-    monkeypatch.setattr(token_counts, "LONG_RUN", 5)
+    monkeypatch.setattr(transducer, "CHUNK", 8)
+    monkeypatch.setattr(transducer, "LONG_RUN", 5)
     texts = ["internationalization of counterrevolutionaries", "abab" * 60, "", "hahaha!!!!!! " * 9]
-    assert token_counts.CountingTransducer(path).count(texts).tolist() == expected(texts)
+    assert transducer.TokenTransducer(path).count(texts).tolist() == expected(texts)
 
 
 def test_very_long_text_in_pieces(expected, path):
     text = " ".join(draw.choice(["there", "thermal", "don't", "x" * 30]) for _ in range(3_000))
-    parts = list(token_counts.pieces(text, 1_000))
+    parts = list(transducer.pieces(text, 1_000))
     assert "".join(parts) == text and len(parts) > 10
-    assert sum(token_counts.transducer(path).count(parts)) == expected([text])[0]
+    assert sum(transducer.transducer(path).count(parts)) == expected([text])[0]
 
 
 def test_empty_table_and_other_vocabularies(spark, path):
     assert token_counts.with_token_counts(spark.createDataFrame([], "doc_id long, text string"), path).count() == 0
     with pytest.raises(ValueError, match="byte-pair"):
-        token_counts.CountingTransducer(os.path.join(os.path.dirname(path), "byte_bpe_50k.json"))
+        transducer.TokenTransducer(os.path.join(os.path.dirname(path), "byte_bpe_50k.json"))
