@@ -5,11 +5,10 @@ only counts, means and centred cross products.  These are sums, so Spark
 computes them in one aggregation pass with map-side partial aggregation; only
 one vector of (variables^2) numbers per group reaches the Spark driver.
 
-Values are shifted by a reference point close to the mean before they are
-multiplied (revenue reaches 1e11, so raw sums of squares would cancel
-catastrophically); group moments are then combined exactly, which yields the
-moments of any union of groups, e.g. "every fold except f", without another
-pass over the rows.
+Each task multiplies its rows around their own means (revenue reaches 1e11, so raw
+sums of squares would cancel catastrophically).  Two such results merge exactly
+into that of both together, so no earlier pass has to find the means, and the
+moments of any union of groups, e.g. "every fold except f", need none either.
 """
 
 from __future__ import annotations
@@ -22,108 +21,109 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+TASKS_PER_BUNDLE = 100
+
+
 @dataclass
 class GroupMoments:
-    """Per-group count, shifted sums and shifted cross products."""
+    """Per-group count, means and centred cross products."""
 
     names: list[str]
-    shift: np.ndarray
-    n: dict            # group -> row count
-    sums: dict         # group -> (q,) sums of (x - shift)
-    cross: dict        # group -> (q, q) sums of (x - shift)(x - shift)^T
+    groups_by_key: dict    # group -> (n, (q,) means, (q, q) sums of (x - mean)(x - mean)^T)
+
+    @property
+    def n(self) -> dict:
+        return {g: moments[0] for g, moments in self.groups_by_key.items()}
 
     def groups(self) -> list:
-        return sorted(self.n)
+        return sorted(self.groups_by_key)
 
     def combined(self, groups: Sequence | None = None) -> tuple[float, np.ndarray, np.ndarray]:
         """(n, mean, centred co-moment matrix) of the union of ``groups``."""
-        groups = self.groups() if groups is None else list(groups)
-        n = float(sum(self.n[g] for g in groups))
         q = len(self.names)
-        if n == 0:
-            return 0.0, np.full(q, np.nan), np.full((q, q), np.nan)
-        s = sum((self.sums[g] for g in groups), np.zeros(q))
-        p = sum((self.cross[g] for g in groups), np.zeros((q, q)))
-        d = s / n
-        centred = p - n * np.outer(d, d)
-        return n, self.shift + d, centred
+        total = (0.0, np.full(q, np.nan), np.full((q, q), np.nan))
+        for g in self.groups() if groups is None else groups:
+            total = merged(total, self.groups_by_key[g])
+        return total
 
     def index(self, name: str) -> int:
         return self.names.index(name)
 
 
-def _partial_moments(names: list[str], shift: np.ndarray, group: str | None):
-    """Per-batch numpy kernel: count, shifted sums and shifted cross products
-    per group, flattened into one vector per (batch, group)."""
-    q = len(names)
-    iu = np.triu_indices(q)
+def merged(a: tuple, b: tuple) -> tuple[float, np.ndarray, np.ndarray]:
+    """Count, means and centred cross products of two sets of rows together."""
+    if not a[0] or not b[0]:
+        return a if a[0] else b
+    n, gap = a[0] + b[0], b[1] - a[1]
+    return n, a[1] + gap * (b[0] / n), a[2] + b[2] + np.outer(gap, gap) * (a[0] * b[0] / n)
+
+
+def _packed(n: float, mean: np.ndarray, cross: np.ndarray) -> list[float]:
+    return [n, *mean.tolist(), *cross[np.triu_indices(len(mean))].tolist()]
+
+
+def _unpacked(values, q: int) -> tuple[float, np.ndarray, np.ndarray]:
+    values = np.asarray(values, dtype=float)
+    cross = np.zeros((q, q))
+    cross[np.triu_indices(q)] = values[1 + q:]
+    return float(values[0]), values[1:1 + q], cross + np.triu(cross, 1).T
+
+
+def _task_moments(names: list[str], group: str):
+    """Moments of each group's rows in one task, with the number of the task's bundle."""
 
     def kernel(batches):
         import pandas as pd
+        from pyspark import TaskContext
 
+        found = {}
         for pdf in batches:
-            if pdf.empty:
-                continue
-            x = pdf[names].to_numpy(dtype=np.float64, na_value=np.nan) - shift
-            keys = pdf[group].to_numpy() if group else np.zeros(len(pdf), dtype=np.int64)
-            out_keys, vecs = [], []
+            keys = pdf[group].to_numpy()
+            x = pdf[names].to_numpy(dtype=np.float64, na_value=np.nan)
+            if np.isnan(x).any():
+                missing = {n: int(k) for n, k in zip(names, np.isnan(x).sum(axis=0)) if k}
+                raise ValueError(f"NULL or NaN values in model rows: {missing}")
             for g in pd.unique(keys):
-                xg = x[keys == g]
-                bad = np.isnan(xg).sum(axis=0)
-                xg = np.nan_to_num(xg)
-                vec = np.concatenate([[float(len(xg))], bad.astype(np.float64),
-                                      xg.sum(axis=0), (xg.T @ xg)[iu]])
-                out_keys.append(g)
-                vecs.append(vec.tolist())
-            yield pd.DataFrame({"_g": out_keys, "_v": vecs})
+                own = x[keys == g]
+                mean = own.mean(axis=0)
+                own = own - mean
+                part = float(len(own)), mean, own.T @ own
+                found[g] = merged(found[g], part) if g in found else part
+        bundle = TaskContext.get().partitionId() // TASKS_PER_BUNDLE
+        yield pd.DataFrame({"_g": list(found), "_bundle": [bundle] * len(found),
+                            "_v": [_packed(*part) for part in found.values()]})
 
     return kernel
 
 
-def group_moments(df: DataFrame, variables: Sequence[tuple[str, Column]],
-                  shift: Sequence[float], group: str | None = None) -> GroupMoments:
-    """One pass: per group, the count, the shifted sums and the shifted cross
-    products of ``variables``.
+def group_moments(df: DataFrame, variables: Sequence[tuple[str, Column]], group: str) -> GroupMoments:
+    """One pass: per group, the count, means and centred cross products of ``variables``.
 
-    Each task multiplies its Arrow batches with numpy (one ``X^T X`` per batch
-    and group, instead of q^2 separate SQL sums), and Spark adds the per-batch
-    vectors per group with MLlib's vector-sum aggregate, so only one vector
-    per group reaches the Spark driver.  A NULL or NaN in any variable is an
-    error: it would silently bias the sums.
+    Each task hands on one vector per group; Spark merges those of ``TASKS_PER_BUNDLE``
+    tasks at a time, and only the bundles reach the Spark driver.  A NULL or NaN in any
+    variable is an error: it would silently bias the sums.
     """
-    from pyspark.ml.functions import array_to_vector, vector_to_array
-    from pyspark.ml.stat import Summarizer
+    import pandas as pd
 
     names = [n for n, _ in variables]
     q = len(names)
-    shift_arr = np.asarray(shift, dtype=float)
-    cols = [c.cast("double").alias(n) for n, c in variables]
-    key_type = "bigint"
-    if group:
-        cols.append(F.col(group))
-        key_type = dict(df.select(group).dtypes)[group]
-    proj = df.select(*cols)
-    partials = proj.mapInPandas(_partial_moments(names, shift_arr, group),
-                                f"_g {key_type}, _v array<double>")
-    summed = (partials.groupBy("_g")
-              .agg(vector_to_array(Summarizer.sum(array_to_vector("_v"))).alias("_v"))
-              .collect())
-    iu = np.triu_indices(q)
-    n, sums, cross = {}, {}, {}
-    for r in summed:
-        v = np.asarray(r["_v"], dtype=float)
-        bad = v[1:1 + q]
-        if bad.any():
-            missing = {names[i]: int(bad[i]) for i in range(q) if bad[i]}
-            raise ValueError(f"NULL or NaN values in model rows: {missing}")
-        g = r["_g"] if group else 0
-        n[g] = float(v[0])
-        sums[g] = v[1 + q:1 + 2 * q]
-        m = np.zeros((q, q))
-        m[iu] = v[1 + 2 * q:]
-        m = m + np.triu(m, 1).T
-        cross[g] = m
-    return GroupMoments(names, shift_arr, n, sums, cross)
+    key_type = dict(df.select(group).dtypes)[group]
+    schema = f"_g {key_type}, _bundle int, _v array<double>"
+
+    def merge(pdf):
+        total = _unpacked(pdf["_v"].iloc[0], q)
+        for values in pdf["_v"].iloc[1:]:
+            total = merged(total, _unpacked(values, q))
+        return pd.DataFrame({"_g": pdf["_g"].iloc[:1], "_bundle": pdf["_bundle"].iloc[:1], "_v": [_packed(*total)]})
+
+    rows = df.select(*[c.cast("double").alias(n) for n, c in variables], F.col(group))
+    bundles = (rows.mapInPandas(_task_moments(names, group), schema)
+               .groupBy("_g", "_bundle").applyInPandas(merge, schema).collect())
+    found: dict = {}
+    for r in sorted(bundles, key=lambda r: r["_bundle"]):
+        part = _unpacked(r["_v"], q)
+        found[r["_g"]] = merged(found[r["_g"]], part) if r["_g"] in found else part
+    return GroupMoments(names, found)
 
 
 @dataclass
@@ -136,15 +136,6 @@ class ColumnStats:
     cov: dict          # (feature, target) -> population covariance
 
 
-def column_means(df: DataFrame, variables: Sequence[tuple[str, Column]]) -> list[float]:
-    """Means of ``variables`` in one aggregate: the shift point of the
-    moments pass (0 where a column is entirely NULL)."""
-    row = df.agg(*[F.avg(c.cast("double")).alias(f"_m{i}")
-                   for i, (_, c) in enumerate(variables)]).collect()[0]
-    return [float(row[f"_m{i}"]) if row[f"_m{i}"] is not None else 0.0
-            for i in range(len(variables))]
-
-
 def stats_from_moments(moments: GroupMoments, targets: Sequence[str] = (),
                        groups: Sequence | None = None) -> ColumnStats:
     """Population statistics of the union of ``groups`` from their moments."""

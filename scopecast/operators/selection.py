@@ -1,7 +1,6 @@
 """Feature selection from column statistics.
 
-Both selectors work on one pass of Spark aggregates (``column_stats``) over
-the fitting rows and return a plain list of names, which the caller then
+Both selectors work on the moments of the fitting rows, found in one pass, and return a plain list of names, which the caller then
 applies with a projection, so train and holdout get the same columns.
 """
 
@@ -11,12 +10,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from scopecast.functions.expressions import quoted
-from scopecast.operators.moments import (ColumnStats, column_means, group_moments,
-                                         stats_from_moments)
+from scopecast.operators.moments import ColumnStats
 
 
 @dataclass(frozen=True)

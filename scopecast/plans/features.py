@@ -11,7 +11,8 @@ The job mirrors the emissions feature recipe:
 4. development-goal rows become per-goal counts, left-joined (0 when absent).
 
 All vocabularies are fitted in one small job; everything else is one lazy
-plan of partial aggregates and key joins on ``entity_id``.
+plan of partial aggregates and key joins on ``entity_id``.  Model jobs share its
+result: the first one commits the table, later ones open it.
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ from scopecast.operators.aggregates import category_counts, group_sum, pivot_sum
 from scopecast.operators.encoding import VocabSpec, fit_vocabularies, one_hot, one_hot_names
 from scopecast.operators.entities import SPLIT, company_universe
 from scopecast.operators.joins import join_optional, join_required
-from scopecast.sources.tables import TARGETS, EmissionInputs
+from scopecast.plans.runs import run_store
+from scopecast.sources.storage import StageStore
+from scopecast.sources.tables import MODEL_TABLES, TARGETS, EmissionInputs
 
 BASE_FEATURES = ["revenue", "overall_score", "environmental_score",
                  "social_score", "governance_score"]
@@ -106,16 +109,13 @@ class CandidateFrame:
         return self.df.where(F.col(SPLIT) == "holdout")
 
 
-def candidate_frame(inputs: EmissionInputs, vocab: Vocabularies | None = None,
-                    keep_unclassified: bool = False) -> CandidateFrame:
-    """entity_id, split, both targets (NULL for holdout) and every candidate.
+def company_features(companies: DataFrame, inputs: EmissionInputs, vocab: Vocabularies,
+                     keep_unclassified: bool = False) -> DataFrame:
+    """``companies`` with every candidate; child rows come from ``inputs``.
 
     ``keep_unclassified`` keeps companies without a classified sector row, with
     shares of 0.
     """
-    vocab = vocab or fit_emission_vocabularies(inputs)
-    companies = company_universe(inputs.train, inputs.holdout,
-                                 columns=[REGION, *BASE_FEATURES, *TARGETS])
     wide = one_hot(companies, REGION, vocab.regions)
     shares = sector_share_wide(inputs.sectors, vocab.sectors)
     wide = (join_optional(wide, shares, fill=sector_names(vocab.sectors)) if keep_unclassified
@@ -125,6 +125,41 @@ def candidate_frame(inputs: EmissionInputs, vocab: Vocabularies | None = None,
     if goal_cols:
         wide = join_optional(wide, goal_count_wide(inputs.goals, vocab.goals),
                              fill=goal_cols)
+    return wide
+
+
+def candidate_frame(inputs: EmissionInputs, vocab: Vocabularies | None = None,
+                    keep_unclassified: bool = False) -> CandidateFrame:
+    """entity_id, split, both targets (NULL for holdout) and every candidate."""
+    vocab = vocab or fit_emission_vocabularies(inputs)
+    companies = company_universe(inputs.train, inputs.holdout,
+                                 columns=[REGION, *BASE_FEATURES, *TARGETS])
+    wide = company_features(companies, inputs, vocab, keep_unclassified)
     candidates = vocab.candidates()
     cols = ["entity_id", SPLIT, *TARGETS, *candidates]
     return CandidateFrame(wide.select(*[quoted(c) for c in cols]), vocab, candidates)
+
+
+def candidate_store(inputs: EmissionInputs) -> StageStore:
+    """The run folder that all model jobs on the same input files share."""
+    return run_store(inputs.train.sparkSession, "candidates", inputs.base_dir, MODEL_TABLES)
+
+
+def stored_vocabularies(inputs: EmissionInputs) -> Vocabularies:
+    """The fitted vocabularies, committed once per set of input files."""
+    def fitted() -> DataFrame:
+        vocab = fit_emission_vocabularies(inputs)
+        rows = [(kind, i, str(v)) for kind in ("regions", "sectors", "goals") for i, v in enumerate(getattr(vocab, kind))]
+        return inputs.train.sparkSession.createDataFrame(rows, "kind string, position int, value string")
+
+    found: dict[str, list] = {"regions": [], "sectors": [], "goals": []}
+    for r in candidate_store(inputs).parquet("vocabularies", fitted).orderBy("kind", "position").collect():
+        found[r["kind"]].append(int(r["value"]) if r["kind"] == "goals" else r["value"])
+    return Vocabularies(**found)
+
+
+def shared_candidates(inputs: EmissionInputs) -> CandidateFrame:
+    """The candidate table, built once per set of input files and then opened by every model job."""
+    vocab = stored_vocabularies(inputs)
+    table = candidate_store(inputs).parquet("candidates", lambda: candidate_frame(inputs, vocab).df)
+    return CandidateFrame(table, vocab, vocab.candidates())

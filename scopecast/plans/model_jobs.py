@@ -22,7 +22,7 @@ from scopecast.operators.sectors import classified_entities
 from scopecast.operators.selection import correlation_table, variance_table
 from scopecast.plans import modeling as m
 from scopecast.plans.extended_jobs import MODEL_EXTRA_COLUMNS, extended_table
-from scopecast.plans.features import candidate_frame
+from scopecast.plans.features import candidate_frame, shared_candidates
 from scopecast.sources.tables import TARGETS, EmissionInputs, load_inputs
 
 VARIANCE_THRESHOLD = 0.05
@@ -43,13 +43,14 @@ class Prepared:
 
 
 def prepare(inputs: EmissionInputs, log_target: bool = False, log_revenue: bool = False,
-            enriched: bool = False, threshold: float = VARIANCE_THRESHOLD,
-            write: bool = True) -> Prepared:
+            enriched: bool = False, threshold: float = VARIANCE_THRESHOLD) -> Prepared:
     """Candidate table, its statistics and the variance cut.
 
-    Jobs that need only the statistics write no copy of the table.
+    Tables opened from a folder share one committed candidate table; only a table with
+    joined extra columns is written again.
     """
-    frame = candidate_frame(inputs)
+    shared = inputs.base_dir is not None
+    frame = shared_candidates(inputs) if shared else candidate_frame(inputs)
     replace = None
     if log_revenue:
         rev = F.col("revenue")
@@ -60,7 +61,8 @@ def prepare(inputs: EmissionInputs, log_target: bool = False, log_revenue: bool
         extra = extended_table(inputs).withColumn(
             "has_activity", F.col("has_activity").cast("double"))
     data = m.model_data(frame, FOLDS, SEED, replace=replace, extra=extra,
-                        extra_columns=MODEL_EXTRA_COLUMNS if enriched else (), write=write)
+                        extra_columns=MODEL_EXTRA_COLUMNS if enriched else (),
+                        write=enriched or not shared)
     fitted = m.fit_stats(data, m.target_specs(log_target))
     selected = m.variance_features(fitted.stats, data.candidates, threshold)
     return Prepared(data, fitted, selected)
@@ -82,7 +84,7 @@ def _variance_run(spark: SparkSession, base_dir: str, log_target: bool = False,
 def feature_variances(spark: SparkSession, base_dir: str) -> DataFrame:
     """Population variance of every candidate over the training model rows
     and whether it passes the strict 0.05 cut (unscaled values)."""
-    prep = prepare(load_inputs(spark, base_dir, with_intensity=False), write=False)
+    prep = prepare(load_inputs(spark, base_dir, with_intensity=False))
     rows = [(r.feature, r.position, r.variance, r.kept)
             for r in variance_table(prep.stats, prep.data.candidates, VARIANCE_THRESHOLD)]
     schema = "feature string, position int, variance double, kept boolean"
@@ -92,7 +94,7 @@ def feature_variances(spark: SparkSession, base_dir: str) -> DataFrame:
 def correlation_selection(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson correlation of each candidate with each target over the
     training model rows, and whether |r| reaches 0.1 (NULL r for constants)."""
-    prep = prepare(load_inputs(spark, base_dir, with_intensity=False), write=False)
+    prep = prepare(load_inputs(spark, base_dir, with_intensity=False))
     rows = [(r.target, r.feature, r.position, r.r, r.kept)
             for r in correlation_table(prep.stats, prep.data.candidates, TARGETS,
                                        MIN_ABS_CORRELATION)]

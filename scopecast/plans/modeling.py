@@ -3,17 +3,15 @@
 The whole model workflow touches the rows in a fixed, small number of Spark
 passes, however many folds and targets there are:
 
-1. build the candidate table once and write it to the shared folder, where
-   later passes read the columns they need;
-2. one aggregate pass for the means of every candidate and target (the
-   shift point that keeps the cross products well conditioned);
-3. one pass grouped by fold: counts, sums and cross products of all
-   candidates and targets, multiplied per Arrow batch with numpy and added
-   per fold by Spark.  Variance and correlation selection, every fold model
+1. open the committed candidate table, which the first model job on the same
+   inputs builds;
+2. one pass grouped by fold: counts, means and centred cross products of all
+   candidates and targets, multiplied per Arrow batch with numpy and merged
+   per fold.  Variance and correlation selection, every fold model
    ("all folds but f") and the final model ("all folds") are solved from
    these numbers on the Spark driver: 2 targets x (5 folds + 1) fits cost no
    extra pass;
-4. scoring is a projection (one CASE over the fold for out-of-fold
+3. scoring is a projection (one CASE over the fold for out-of-fold
    predictions), and fold RMSE a grouped aggregate over it.
 
 Folds come from a seeded md5 hash of the key, so they do not depend on row
@@ -32,8 +30,7 @@ from pyspark.sql import functions as F
 from scopecast.functions.expressions import fold_of, quoted, seeded_hash32
 from scopecast.operators.entities import HOLDOUT, SPLIT, TRAIN
 from scopecast.operators.least_squares import RCOND, LinearFit, fit_from_moments
-from scopecast.operators.moments import (ColumnStats, GroupMoments, column_means, group_moments,
-                                         stats_from_moments)
+from scopecast.operators.moments import ColumnStats, GroupMoments, group_moments, stats_from_moments
 from scopecast.operators.selection import correlation_table, variance_table
 from scopecast.plans.features import CandidateFrame
 from scopecast.session import shared_dir
@@ -122,23 +119,20 @@ class FitStats:
 
     stats: ColumnStats
     moments: GroupMoments
-    shift: dict
 
 
 def fit_stats(data: ModelData, specs: Sequence[TargetSpec]) -> FitStats:
-    """Passes 2 and 3: means (the shift point), then per-fold moments of all
-    candidates and targets.  Selection and every fit use only these."""
+    """Per-fold moments of all candidates and targets in one pass.  Selection and
+    every fit use only these."""
     variables = [(c, quoted(c)) for c in data.candidates]
     variables += [(s.column, F.col(s.column)) for s in specs]
     variables += [(s.fit_name, s.fit_column()) for s in specs if s.log]
-    train = data.train()
-    shift = column_means(train, variables)
-    moments = group_moments(train, variables, shift, FOLD)
+    moments = group_moments(data.train(), variables, FOLD)
     if not moments.n:
         raise ValueError("there are no training model rows")
     targets = [s.column for s in specs] + [s.fit_name for s in specs if s.log]
     stats = stats_from_moments(moments, targets)
-    return FitStats(stats, moments, dict(zip([n for n, _ in variables], shift)))
+    return FitStats(stats, moments)
 
 
 def variance_features(stats: ColumnStats, candidates: Sequence[str],
@@ -190,7 +184,7 @@ def fit_models(data: ModelData, specs: Sequence[TargetSpec], features: dict[str,
         lookup = {s.fit_name: s.fit_column() for s in specs}
         variables = [(n, lookup.get(n, quoted(n))) for n in names]
         rows = data.train() if rows is None else rows
-        moments = group_moments(rows, variables, [fitted.shift[n] for n in names], group)
+        moments = group_moments(rows, variables, group)
     run = ModelRun(data, list(specs), features, moments, group)
     if group == FOLD and cross_validate:
         missing = [f for f in range(k) if f not in moments.n]

@@ -22,15 +22,13 @@ from scopecast.operators.aggregates import score_summary
 from scopecast.operators.entities import HOLDOUT, SPLIT, TRAIN, distinct_train
 from scopecast.operators.least_squares import LinearFit
 from scopecast.plans import modeling as m
-from scopecast.plans.features import candidate_frame
+from scopecast.plans.features import candidate_frame, stored_vocabularies
 from scopecast.plans.model_jobs import FOLDS, SEED, prepare
 from scopecast.plans.runs import run_store
 from scopecast.sources.sinks import read_submission, write_submission
 from scopecast.sources.storage import StageStore
-from scopecast.sources.tables import TARGETS, EmissionInputs, load_inputs
+from scopecast.sources.tables import MODEL_TABLES, TARGETS, EmissionInputs, load_inputs
 
-MODEL_TABLES = ["company_train", "company_holdout", "sector_revenue", "env_activities",
-                "sdg_commitments"]
 PREDICTIONS = [m.PREDICTION_NAMES[t] for t in TARGETS]
 
 
@@ -53,7 +51,7 @@ def persisted_tables(inputs: EmissionInputs, store: StageStore, enriched: bool =
     names = store.parquet("selected", lambda: store.spark.createDataFrame(
         list(enumerate(prepared().selected)), "position int, feature string"))
     selected = [r["feature"] for r in names.orderBy("position").collect()]
-    columns = ["entity_id", *[quoted(c) for c in selected]]
+    columns = [*[quoted(c) for c in selected], "entity_id"]
     train = store.parquet("final_train", lambda: prepared().data.train().select(*columns, *TARGETS))
     holdout = store.parquet("final_holdout", lambda: prepared().data.holdout().select(*columns))
     return FeatureTables(selected, train, holdout)
@@ -121,6 +119,12 @@ def emission_model(spark: SparkSession, base_dir: str) -> PersistedModel:
     return persisted_model(inputs, _store(spark, base_dir, "emission_model", MODEL_TABLES))
 
 
+def stored_run(inputs: EmissionInputs) -> m.ModelRun:
+    """The committed fits of the submission job, fitted only if no job has done so yet."""
+    store = _store(inputs.train.sparkSession, inputs.base_dir, "emission_model", MODEL_TABLES)
+    return persisted_run(persisted_tables(inputs, store), store)
+
+
 def feature_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Selected features per model row, read back from the persisted wide
     train and holdout tables, in long form."""
@@ -164,7 +168,7 @@ def company_emissions_inventory(spark: SparkSession, base_dir: str) -> DataFrame
     store = _store(spark, base_dir, "emission_model", MODEL_TABLES)
     tables = persisted_tables(inputs, store)
     run = persisted_run(tables, store)
-    unclassified = (candidate_frame(inputs, keep_unclassified=True).holdout_rows()
+    unclassified = (candidate_frame(inputs, stored_vocabularies(inputs), keep_unclassified=True).holdout_rows()
                     .join(tables.holdout.select("entity_id"), "entity_id", "left_anti")
                     .select("entity_id", *[quoted(c) for c in tables.selected]))
     predictions = store.parquet("all_predictions", lambda: m.holdout_predictions(run, tables.holdout).unionByName(

@@ -81,6 +81,7 @@ SCHEMAS = {
 }
 
 TARGETS = [name for name, _ in TARGET_COLUMNS]
+MODEL_TABLES = ["company_train", "company_holdout", "sector_revenue", "env_activities", "sdg_commitments"]
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -140,6 +141,7 @@ class EmissionInputs:
 
     Any of them may come from parquet files or from delivered CSV files; the
     feature and model jobs only see DataFrames with the declared columns.
+    ``base_dir`` is the folder the tables were opened from, if there is one.
     """
 
     train: DataFrame
@@ -148,6 +150,7 @@ class EmissionInputs:
     activities: DataFrame
     goals: DataFrame
     intensity: DataFrame | None = None
+    base_dir: str | None = None
 
 
 def load_inputs(spark: SparkSession, base_dir: str,
@@ -161,4 +164,5 @@ def load_inputs(spark: SparkSession, base_dir: str,
         goals=read_table(spark, base_dir, "sdg_commitments"),
         intensity=(read_table(spark, base_dir, "sector_intensity")
                    if with_intensity else None),
+        base_dir=base_dir,
     )
