@@ -4,10 +4,12 @@ Both versions of the ARC record header are understood: the five fields of
 version 1 and the ten of version 2, as the version block at the head of each
 file announces.  A record's declared length decides where it ends.  The WARC
 record gets an identifier derived from its place in the archives, the capture
-time as an ISO date, a type, and the SHA-1 digest of its payload.
+time as an ISO date, a type, and the SHA-1 digest of its payload.  Captures without
+an HTTP header, such as name look-ups, become resources with their own content
+type.  A file of another version, or a record without its length, stops the job.
 
 Of records with equal payloads of at least ``REVISIT_BYTES``, the one with the
-largest capture number (an HTTP header of the capture) stays a response.  The
+largest capture number (an HTTP header of the capture) stays as it is.  The
 others become revisits that name it and hold no payload.
 
 Files are written and read by Spark's own readers and writers, so archives may
@@ -87,10 +89,10 @@ def http_value(head: bytes, name: str) -> str | None:
     return None
 
 
-def read_arc(spark: SparkSession, path: str) -> DataFrame:
-    """Captures of all ARC files below ``path``; ``body`` is the deflated payload."""
+def read_arc(spark: SparkSession, path: str, bodies: bool = True) -> DataFrame:
+    """Captures of all ARC files below ``path``; ``body`` is the deflated payload, null if not asked for."""
     schema = pa.schema([("place", pa.string()), ("capture", pa.int64()), ("url", pa.string()), ("ip", pa.string()),
-                        ("date", pa.string()), ("head", pa.binary()), ("body", pa.binary()),
+                        ("date", pa.string()), ("type", pa.string()), ("head", pa.binary()), ("body", pa.binary()),
                         ("size", pa.int64()), ("sha1", pa.binary())])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,13 +103,14 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
                         head, payload = http_parts(body)
                         number = http_value(head, CAPTURE_HEADER)
                         yield (f"{file.as_py()}#{place:012d}", int(number) if number else None, fields["url"],
-                               fields["ip"], fields["date"], head, zlib.compress(payload, 6), len(payload),
+                               fields["ip"], fields["date"], fields["type"], head,
+                               zlib.compress(payload, 6) if bodies else None, len(payload),
                                hashlib.sha1(payload).digest())
         yield from _batches(rows(), schema)
 
     files = spark.read.format("binaryFile").load(path).select(
         F.regexp_extract("path", r"[^/]*$", 0).alias("file"), "content")
-    return files.mapInArrow(parse, "place string, capture long, url string, ip string, date string, "
+    return files.mapInArrow(parse, "place string, capture long, url string, ip string, date string, type string, "
                                    "head binary, body binary, size long, sha1 binary")
 
 
@@ -115,18 +118,18 @@ def record_id(place: str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, place)}>"
 
 
-def warc_record(place: str, url: str, ip: str, date: str, head: bytes, body: bytes, size: int, sha1: bytes,
-                refers_to: str | None) -> bytes:
+def warc_record(place: str, url: str, ip: str, date: str, media: str, head: bytes, body: bytes, size: int,
+                sha1: bytes, refers_to: str | None) -> bytes:
     """One WARC record without the two line ends that close it."""
     fields = {
-        "WARC-Type": "revisit" if refers_to else "response",
+        "WARC-Type": "revisit" if refers_to else "response" if head else "resource",
         "WARC-Record-ID": record_id(place),
         "WARC-Date": f"{date[:4]}-{date[4:6]}-{date[6:8]}T{date[8:10]}:{date[10:12]}:{date[12:14]}Z",
         "WARC-Target-URI": url,
         "WARC-IP-Address": ip,
         "WARC-Payload-Digest": "sha1:" + base64.b32encode(sha1).decode(),
         "WARC-Payload-Length": str(size),
-        "Content-Type": "application/http; msgtype=response",
+        "Content-Type": "application/http; msgtype=response" if head else media,
     }
     if refers_to:
         fields["WARC-Refers-To"] = record_id(refers_to)
@@ -140,12 +143,12 @@ def warc_record(place: str, url: str, ip: str, date: str, head: bytes, body: byt
 def arc_to_warc(spark: SparkSession, arc_path: str, warc_path: str) -> None:
     """Convert all ARC files below one path to gzipped WARC files below another."""
     captures = read_arc(spark, arc_path)
-    repeated = (captures.where(F.col("size") >= REVISIT_BYTES).groupBy("sha1")
+    repeated = (read_arc(spark, arc_path, bodies=False).where(F.col("size") >= REVISIT_BYTES).groupBy("sha1")
                 .agg(F.max(F.struct(F.coalesce("capture", F.lit(-1 << 63)), "place"))["place"].alias("first"),
                      F.count("*").alias("n")).where("n > 1").select("sha1", "first"))
     joined = captures.join(repeated, "sha1", "left").withColumn(
         "refers_to", F.when((F.col("size") >= REVISIT_BYTES) & (F.col("first") != F.col("place")), F.col("first")))
-    columns = ["place", "url", "ip", "date", "head", "body", "size", "sha1", "refers_to"]
+    columns = ["place", "url", "ip", "date", "type", "head", "body", "size", "sha1", "refers_to"]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ((warc_record(*r),) for batch in batches for r in zip(*(batch.column(c).to_pylist() for c in columns)))
@@ -182,11 +185,11 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                         head, payload = http_parts(block)
                         kind, number = fields["warc-type"], http_value(head, CAPTURE_HEADER)
                         digest = base64.b32decode(fields["warc-payload-digest"].removeprefix("sha1:")).hex()
-                        if kind == "response" and hashlib.sha1(payload).hexdigest() != digest:
+                        if kind != "revisit" and hashlib.sha1(payload).hexdigest() != digest:
                             raise ValueError(f"{fields['warc-record-id']}: the payload does not match its digest")
                         yield (fields["warc-record-id"], kind, fields.get("warc-target-uri"), fields.get("warc-date"),
                                int(number) if number else None, fields.get("warc-refers-to"), digest,
-                               int(fields["warc-payload-length"]), payload if kind == "response" else None)
+                               int(fields["warc-payload-length"]), payload if kind != "revisit" else None)
         yield from _batches(rows(), schema)
 
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(
@@ -197,7 +200,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 def record_summary(records: DataFrame) -> DataFrame:
     """One row per record, with the capture number that a revisit refers to."""
     slim = records.drop("payload")
-    named = (slim.where("record_type = 'response'")
+    named = (slim.where("record_type != 'revisit'")
              .select(F.col("record_id").alias("refers_to_id"), F.col("capture").alias("refers_to")))
     return slim.join(named, "refers_to_id", "left").select(
         F.col("capture").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
