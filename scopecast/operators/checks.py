@@ -55,8 +55,5 @@ def missing_value(c: str):
     return F.col(c).isNull() | F.isnan(F.col(c))
 
 
-def bad_share_entities(sectors: DataFrame, total: float = 100.0,
-                       tolerance: float = 0.5) -> DataFrame:
-    sums = (sectors.where(F.col("entity_id").isNotNull()).groupBy("entity_id")
-            .agg(F.coalesce(F.sum(clean_number("revenue_pct")), F.lit(0.0)).alias("t")))
-    return sums.where(F.abs(F.round("t", 6) - F.lit(total)) > F.lit(tolerance))
+def misses_total(c: str, total: float = 100.0, tolerance: float = 0.5):
+    return F.abs(F.round(c, 6) - F.lit(total)) > F.lit(tolerance)

@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scopecast.functions.expressions import quoted
 from scopecast.operators import checks
 from scopecast.operators.entities import known_ids
 from scopecast.operators.sectors import classified_entities
-from scopecast.sources.tables import load_inputs
+from scopecast.sources.tables import EmissionInputs, load_inputs
 
 CHILD_TABLES = ["sector_revenue", "env_activities", "sdg_commitments"]
 
@@ -123,45 +124,57 @@ WHERE entity_id NOT IN (SELECT entity_id FROM sector_revenue WHERE nace_level_1_
 """
 
 
-def _rule_rows(agg: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
-    """Turn a one-row aggregate into (check, table_name, n_bad) rows."""
-    return agg.select(F.inline(F.array(*[
-        F.struct(F.lit(check).alias("check"), F.lit(table).alias("table_name"),
-                 F.col(col).cast("bigint").alias("n_bad"))
-        for check, table, col in rules])))
+def rule_counts(inputs: EmissionInputs) -> DataFrame:
+    """One row with the violations of every rule, named ``<check>:<table>``.
+
+    The rows of all tables are grouped by company once, so each table is read once
+    and a company's rows meet in one place.
+    """
+    classified = F.col("nace_level_1_code").isNotNull()
+    goal_out = (F.col("sdg_id") < 1) | (F.col("sdg_id") > 17)
+    sources = {
+        "train": (inputs.train, checks.score_out_of_range()),
+        "holdout": (inputs.holdout, checks.score_out_of_range()),
+        "sectors": (inputs.sectors, classified),
+        "activities": (inputs.activities, checks.missing_value("env_score_adjustment")),
+        "goals": (inputs.goals, F.coalesce(goal_out, F.lit(False))),
+    }
+    rows = None
+    for name, (df, marked) in sources.items():
+        share = checks.clean_number("revenue_pct") if name == "sectors" else F.lit(None).cast("double")
+        own = df.select("entity_id", F.lit(name).alias("source"), marked.alias("marked"), share.alias("share"))
+        rows = own if rows is None else rows.unionByName(own)
+    of = {name: F.col("source") == name for name in sources}
+    companies = rows.groupBy("entity_id").agg(
+        *[F.count_if(own).alias(name) for name, own in of.items()],
+        *[F.count_if(own & F.col("marked")).alias(f"{name}_marked") for name, own in of.items()],
+        F.coalesce(F.sum("share"), F.lit(0.0)).alias("share"))
+    keyed = F.col("entity_id").isNotNull()
+    unknown = keyed & (F.col("train") + F.col("holdout") == 0)
+
+    def total(amount, where=F.lit(True)):
+        return F.coalesce(F.sum(F.when(where, F.col(amount))), F.lit(0))
+
+    rules = {f"duplicate_key:company_{t}": total(t) - F.count_if(keyed & (F.col(t) > 0)) for t in ("train", "holdout")}
+    rules |= {f"score_range:company_{t}": total(f"{t}_marked") for t in ("train", "holdout")}
+    rules |= {
+        "train_holdout_overlap:company_holdout": total("holdout", keyed & (F.col("train") > 0)),
+        "share_total:sector_revenue": F.count_if(keyed & (F.col("sectors") > 0) & checks.misses_total("share")),
+        "orphan:sector_revenue": total("sectors", unknown),
+        "orphan:env_activities": total("activities", unknown),
+        "orphan:sdg_commitments": total("goals", unknown),
+        "missing_adjustment:env_activities": total("activities_marked"),
+        "goal_range:sdg_commitments": total("goals_marked"),
+        "holdout_unpredicted:company_holdout": total("holdout", ~keyed | (F.col("sectors_marked") == 0)),
+    }
+    return companies.agg(*[count.alias(rule) for rule, count in rules.items()])
 
 
 def data_contract_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Violations of the documented data rules, one row per rule and table
     (0 for a clean table)."""
-    inputs = load_inputs(spark, base_dir, with_intensity=False)
-    known = known_ids(inputs.train, inputs.holdout)
-    parts = []
-    for name, df in (("company_train", inputs.train), ("company_holdout", inputs.holdout)):
-        agg = df.agg(
-            (F.count(F.lit(1)) - F.count_distinct("entity_id")).alias("dup"),
-            F.count_if(checks.score_out_of_range()).alias("rng"))
-        parts.append(_rule_rows(agg, [("duplicate_key", name, "dup"), ("score_range", name, "rng")]))
-    overlap = (inputs.holdout.select("entity_id")
-               .join(inputs.train.select("entity_id").distinct(), "entity_id", "left_semi")
-               .agg(F.count(F.lit(1)).alias("n")))
-    parts.append(_rule_rows(overlap, [("train_holdout_overlap", "company_holdout", "n")]))
-    shares = checks.bad_share_entities(inputs.sectors).agg(F.count(F.lit(1)).alias("n"))
-    parts.append(_rule_rows(shares, [("share_total", "sector_revenue", "n")]))
-    for name, df in _children(inputs).items():
-        orphans = checks.orphan_rows(df, known).agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n"))
-        parts.append(_rule_rows(orphans, [("orphan", name, "n")]))
-    missing = inputs.activities.agg(
-        F.count_if(checks.missing_value("env_score_adjustment")).alias("n"))
-    parts.append(_rule_rows(missing, [("missing_adjustment", "env_activities", "n")]))
-    goals = inputs.goals.agg(
-        F.count_if((F.col("sdg_id") < 1) | (F.col("sdg_id") > 17)).alias("n"))
-    parts.append(_rule_rows(goals, [("goal_range", "sdg_commitments", "n")]))
-    unpredicted = (inputs.holdout.select("entity_id")
-                   .join(classified_entities(inputs.sectors), "entity_id", "left_anti")
-                   .agg(F.count(F.lit(1)).alias("n")))
-    parts.append(_rule_rows(unpredicted, [("holdout_unpredicted", "company_holdout", "n")]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    counts = rule_counts(load_inputs(spark, base_dir, with_intensity=False))
+    rows = [F.struct(F.lit(check).alias("check"), F.lit(table).alias("table_name"),
+                     quoted(f"{check}:{table}").cast("bigint").alias("n_bad"))
+            for check, table in (name.split(":") for name in counts.columns)]
+    return counts.select(F.inline(F.array(*rows)))

@@ -4,6 +4,7 @@ from pyspark.sql import Row
 from scopecast.operators import checks
 from scopecast.plans import company_jobs as cj
 from scopecast.plans import quality_jobs as qj
+from scopecast.sources.tables import load_inputs
 from tests.compare import assert_same_rows, duck_frame
 
 CASES = [
@@ -37,3 +38,8 @@ def test_duplicates_treat_nulls_as_equal(spark):
          Row(entity_id=3, a="z", b=1.0)], "entity_id bigint, a string, b double")
     got = {r.entity_id: (r.n_rows, r.identical) for r in checks.duplicate_rows(df).collect()}
     assert got == {1: (2, True), 2: (2, False)}
+
+
+def test_contract_checks_read_each_table_once(spark, sf0001):
+    counts = qj.rule_counts(load_inputs(spark, sf0001, with_intensity=False))
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 5
