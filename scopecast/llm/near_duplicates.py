@@ -230,37 +230,53 @@ def match_keys(runs: np.ndarray, weights: np.ndarray, held: np.ndarray) -> tuple
     return np.concatenate(keys), np.concatenate(sides)
 
 
-def matched_pairs(classed: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """All pairs of texts of different classes that could reach the threshold, from mixed buckets."""
-    still_open = stage(texts.join(classed.select("node", "label").distinct(), "node").select("node", "label", "text"), "open")
+def rare_run_keys(nodes: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """Keys and sides by which the given texts find every text that could reach the threshold."""
+    still_open = stage(texts.join(nodes.distinct(), "node", "left_semi").select("node", "text"), "open")
     held, _ = holder_counts(still_open.select("text"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 2, SLICE_BYTES):
-                words, starts = word_hashes(part.column(2).to_pylist())
+            for part in slices(batch, 1, SLICE_BYTES):
+                words, starts = word_hashes(part.column(1).to_pylist())
                 keys = [match_keys(*weighted_runs(words[a:b], rarity), held) for a, b in zip(starts, starts[1:])]
                 own = pa.array(np.repeat(np.arange(len(keys)), [len(k) for k, _ in keys]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate([k for k, _ in keys]).view("i8")),
-                     pa.array(np.concatenate([side for _, side in keys])),
-                     part.column(0).take(own), part.column(1).take(own)], names=["key", "side", "node", "label"])
+                     pa.array(np.concatenate([side for _, side in keys])), part.column(0).take(own)],
+                    names=["key", "side", "node"])
+
+    return still_open.mapInArrow(find, "key long, side int, node binary")
 
-    keyed = still_open.mapInArrow(find, "key long, side int, node binary, label binary")
-    several = (keyed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"),
-                                        (F.min("side") + F.max("side")).alias("sides"))
+
+def mixed_keys(keyed: DataFrame, labels: DataFrame) -> DataFrame:
+    """Columns key, side, node and label of the keys under which texts of different classes still face."""
+    classed = keyed.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    several = (classed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"),
+                                          (F.min("side") + F.max("side")).alias("sides"))
                .where("low != high AND sides = 0").select("key"))
-    keyed = stage(keyed.join(several, "key"), "keys")
-    # Classes are paired first, so texts of one class never meet.
-    classes = keyed.select("key", "side", "label").distinct()
-    facing = (classes.join(classes.select("key", (-F.col("side")).alias("side"), F.col("label").alias("leader_label")),
-                           ["key", "side"])
-              .where("label < leader_label"))
-    others = keyed.select("key", (-F.col("side")).alias("side"), F.col("label").alias("leader_label"),
-                          F.col("node").alias("leader"))
-    return (keyed.join(facing, ["key", "side", "label"]).join(others, ["key", "side", "leader_label"])
-            .select(F.least("node", "leader").alias("node"), F.greatest("node", "leader").alias("leader"))
-            .distinct())
+    return classed.join(several, "key")
+
+
+def facing_classes(classed: DataFrame) -> DataFrame:
+    """Pairs of classes under a key, with one text of each, drawn anew per key, as ``node`` and ``leader``."""
+    drawn = F.min(F.struct(F.xxhash64("node", "key"), "node"))["node"]
+    one = classed.groupBy("key", "side", "label").agg(drawn.alias("node"))
+    other = one.select("key", (-F.col("side")).alias("side"), F.col("label").alias("leader_label"),
+                       F.col("node").alias("leader"))
+    return one.join(other, ["key", "side"]).where("label < leader_label")
+
+
+def ordered_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("node", "leader").alias("node"), F.greatest("node", "leader").alias("leader")).distinct()
+
+
+def all_facing_pairs(classed: DataFrame) -> DataFrame:
+    """All pairs of texts of different classes that share a key."""
+    others = classed.select("key", (-F.col("side")).alias("side"), F.col("label").alias("leader_label"),
+                            F.col("node").alias("leader"))
+    facing = facing_classes(classed).select("key", "side", "label", "leader_label")
+    return ordered_pairs(classed.join(facing, ["key", "side", "label"]).join(others, ["key", "side", "leader_label"]))
 
 
 def verified_links(pairs: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFrame:
@@ -310,19 +326,25 @@ def connected(links: DataFrame) -> DataFrame:
 def linked_classes(shared: DataFrame, texts: DataFrame, rarity: np.ndarray) -> DataFrame:
     """Columns node and label of all linked texts.
 
-    Leaders and drawn texts join most classes cheaply; then all pairs left are matched.
+    Leaders and drawn texts join most classes cheaply.  The texts of buckets that are still
+    mixed meet by their rarest runs: first one text of each class per run, and then, once
+    that has joined most classes, all that are still in different ones.
     """
-    def verified(pairs: DataFrame) -> DataFrame:
-        return stage(verified_links(stage(pairs, "pairs"), texts, rarity), "links")
-
-    links = verified(candidate_pairs(shared))
+    links = stage(verified_links(stage(candidate_pairs(shared), "pairs"), texts, rarity), "links")
     labels = connected(links)
-    for further in (drawn_pairs, lambda classed: matched_pairs(classed, texts, rarity)):
-        found = verified(further(mixed_buckets(shared, labels)))
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            labels = connected(links)
-    return labels
+
+    def with_links(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        found = stage(verified_links(stage(pairs, "pairs"), texts, rarity), "links")
+        if found.isEmpty():
+            return links, labels
+        return links.unionByName(found), connected(links.unionByName(found))
+
+    links, labels = with_links(drawn_pairs(mixed_buckets(shared, labels)))
+    keyed = rare_run_keys(mixed_buckets(shared, labels).select("node"), texts, rarity)
+    # Joining classes never mixes further keys, so the others can go for good.
+    keyed = stage(mixed_keys(keyed, labels).drop("label"), "keys")
+    links, labels = with_links(ordered_pairs(facing_classes(mixed_keys(keyed, labels))))
+    return with_links(all_facing_pairs(mixed_keys(keyed, labels)))[1]
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
