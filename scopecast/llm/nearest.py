@@ -5,6 +5,10 @@ collection posts its vectors under these pivots; a query reads the lists of its
 own pivots, ranks the vectors by the footrule distance of the two orders, and
 the best share of the shard is ranked again by exact cosine.
 
+Equal vectors are one entry of the index, which knows the smallest ids that hold it.  They
+are told apart only after the exact ranking, so copies never push each other or
+different vectors out of the candidates.
+
 Queries and vectors meet in blocks of bounded size, so neither side is ever
 held whole.  Rows without an id, and vectors that are null, zero, of an uncommon
 length or hold null or non-finite components take no part.  Ties go to the
@@ -84,12 +88,17 @@ def nearest_neighbours(vectors: DataFrame, is_query: F.Column, id_col: str = "ve
     if sizes is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     usable = usable.where(F.size("vector") == sizes["dim"])
-    sample = usable.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas()
+    # A query may be among the ids of its own vector, so one more than k is kept.
+    place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    distinct = stage(usable.select("id", "vector").distinct().withColumn("place", place).where(F.col("place") <= k + 1)
+                     .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+                     .withColumn("id", F.col("ids")[0]), "distinct-vectors")
+    sample = distinct.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas()
     drawn = unit(np.stack(sample["vector"]).astype("f8"))
     pivots = drawn[np.random.default_rng(5).permutation(len(drawn))[:PIVOTS]]
-    shards, blocks = -(-sizes["n"] // SHARD_ROWS), max(1, -(-sizes["queries"] // QUERY_ROWS))
+    shards, blocks = -(-distinct.count() // SHARD_ROWS), max(1, -(-sizes["queries"] // QUERY_ROWS))
     # Every shard meets every block of queries once.
-    stored = (usable.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
+    stored = (distinct.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
               .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
     asked = (usable.where("is_query").withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
              .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))))
@@ -97,16 +106,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: F.Column, id_col: str = "ve
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         found: list[tuple[int, int, float]] = []
         if left.num_rows and right.num_rows:
-            ids, own = left["id"].to_numpy(), unit(matrix(left["vector"]))
+            ids, holders, own = left["id"].to_numpy(), left["ids"].to_pylist(), unit(matrix(left["vector"]))
             index = PivotIndex(own, pivots)
             wanted = unit(matrix(right["vector"]))
             n = max(least, int(share * len(own)))
             for query, vector, order in zip(right["id"].to_pylist(), wanted, pivot_orders(wanted, pivots)):
                 rows = index.candidates(order, n)
-                rows = rows[ids[rows] != query]
                 scores = own[rows] @ vector
-                best = np.lexsort((ids[rows], -scores))[:k]
-                found += [(query, int(ids[rows[b]]), float(scores[b])) for b in best]
+                best = np.lexsort((ids[rows], -scores))[:k + 1]
+                found += [(query, i, float(scores[b])) for b in best for i in holders[rows[b]] if i != query]
         columns = list(zip(*found)) or [(), (), ()]
         return pa.table({"query_id": pa.array(columns[0], pa.int64()), "vec_id": pa.array(columns[1], pa.int64()),
                          "score": pa.array(columns[2], pa.float64())})
