@@ -35,7 +35,7 @@ from scopecast.llm.stages import stage, table
 SCALE = 4096
 PARTS, ENTRIES, ROUNDS = 8, 16, 6
 LARGEST = 1 << 28
-LEAF = 24
+LEAF = 96
 BLOCK_VALUES = 4_000_000
 # Allowance for rounding when a ball drops an entry.
 SLACK = 1e-9
