@@ -46,20 +46,6 @@ def matching_names(df: DataFrame, regex: str | None = None,
     return [n for n in df.columns if like in n]
 
 
-def select_matching(df: DataFrame, regex: str | None = None,
-                    like: str | None = None) -> DataFrame:
-    """Keep the columns whose names match (a column filter, not a row filter)."""
-    return df.select(*[quoted(n) for n in matching_names(df, regex, like)])
-
-
-def affix_columns(df: DataFrame, prefix: str = "", suffix: str = "",
-                  keep: Sequence[str] = ()) -> DataFrame:
-    """Add a prefix and suffix to every column except those in ``keep``."""
-    _require(df, keep)
-    mapping = {n: f"{prefix}{n}{suffix}" for n in df.columns if n not in keep}
-    return df.withColumnsRenamed(mapping)
-
-
 def fill_missing(df: DataFrame, names: Sequence[str], value=0) -> DataFrame:
     """Replace NULL (and NaN in floating columns) with ``value`` in ``names``."""
     _require(df, names)

@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scopecast.functions.columns import select_columns
 from scopecast.functions.expressions import fold_of, quoted, round6
 from scopecast.functions.reshape import to_long
 from scopecast.operators.aggregates import score_summary
@@ -51,9 +52,9 @@ def persisted_tables(inputs: EmissionInputs, store: StageStore, enriched: bool =
     names = store.parquet("selected", lambda: store.spark.createDataFrame(
         list(enumerate(prepared().selected)), "position int, feature string"))
     selected = [r["feature"] for r in names.orderBy("position").collect()]
-    columns = [*[quoted(c) for c in selected], "entity_id"]
-    train = store.parquet("final_train", lambda: prepared().data.train().select(*columns, *TARGETS))
-    holdout = store.parquet("final_holdout", lambda: prepared().data.holdout().select(*columns))
+    columns = [*selected, "entity_id"]
+    train = store.parquet("final_train", lambda: select_columns(prepared().data.train(), [*columns, *TARGETS]))
+    holdout = store.parquet("final_holdout", lambda: select_columns(prepared().data.holdout(), columns))
     return FeatureTables(selected, train, holdout)
 
 
