@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scopecast.plans.model_jobs import FOLDS, SEED
-from scopecast.plans.runs import run_store
+from scopecast.plans.runs import code_fingerprint, run_store
 from scopecast.plans.submission_jobs import persisted_model
+from scopecast.session import output_root
 from scopecast.sources import csv_lines as csv
-from scopecast.sources.storage import StageStore
+from scopecast.sources.records import csv_records
+from scopecast.sources.storage import StageStore, fingerprint
 from scopecast.sources.tables import EmissionInputs, read_table
 
 
@@ -94,6 +96,20 @@ def ingest(spark: SparkSession, base_dir: str, store: StageStore | None = None)
     return Ingested(store, typed, quarantine, report)
 
 
+def load_csv_files(spark: SparkSession, path: str, layout: str) -> tuple[DataFrame, DataFrame]:
+    """Typed rows and quarantined records of headed CSV files, whose quoted fields may hold line breaks.
+
+    Both are committed tables with the file and first line of each record.  A quote
+    that never closes costs its own record, with all that follows it in the file, and no other.
+    """
+    key = fingerprint(spark, "csv-files", {"path": path, "layout": layout, "code": code_fingerprint()}, [path])
+    store = StageStore(spark, f"{output_root(spark)}/csv-files/{key}")
+    parsed = store.parquet("parsed", lambda: csv.data_lines(
+        csv_records(spark, path).withColumn("layout", F.lit(layout)), [layout]))
+    return (store.parquet("typed", lambda: csv.typed_rows(parsed, layout)),
+            store.parquet("quarantine", lambda: csv.rejected_lines(parsed)))
+
+
 def ingest_csv_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest the delivery and report, per file, data lines, loaded and
     rejected lines and skipped blank lines."""

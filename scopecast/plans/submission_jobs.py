@@ -120,6 +120,11 @@ def emission_model(spark: SparkSession, base_dir: str) -> PersistedModel:
     return persisted_model(inputs, _store(spark, base_dir, "emission_model", MODEL_TABLES))
 
 
+def stored_tables(inputs: EmissionInputs) -> FeatureTables:
+    """The committed feature tables of the submission job, written only if no job has done so yet."""
+    return persisted_tables(inputs, _store(inputs.train.sparkSession, inputs.base_dir, "emission_model", MODEL_TABLES))
+
+
 def stored_run(inputs: EmissionInputs) -> m.ModelRun:
     """The committed fits of the submission job, fitted only if no job has done so yet."""
     store = _store(inputs.train.sparkSession, inputs.base_dir, "emission_model", MODEL_TABLES)

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scopecast.sources.records import quote_count, record_fields
 from scopecast.sources.tables import (ACTIVITY_COLUMNS, COMPANY_COLUMNS, GOAL_COLUMNS,
                                       SECTOR_COLUMNS, TARGET_COLUMNS)
 
@@ -44,9 +45,6 @@ DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 NAN_PATTERN = r"^NaN$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 LAYOUT_PATTERN = r"_(companies|holdout|sectors|activities|goals)\.csv$"
-# A comma and the field after it.  Quoted sections may hold commas; runs give nothing
-# back, so a field of any length needs no recursion.
-FIELD_PATTERN = r',(?:[^,"]++|"[^"]*+(?:"|$))*+'
 
 
 def _text(line: Column) -> Column:
@@ -54,36 +52,20 @@ def _text(line: Column) -> Column:
     return F.regexp_replace(line, r"\r$", "")
 
 
-def _fields(text: Column) -> Column:
-    """Fields of a line as an array of strings.
+def split_lines(deliveries: DataFrame) -> DataFrame:
+    """file_name, line_no, layout, kind (header/blank/data) and text.
 
-    A field in quotes loses them, and its doubled quotes become single; quotes
-    elsewhere are part of the text.
+    A ``layout`` column decides the layout; without one the file's name does.
     """
-    found = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), F.lit(0))
-
-    def plain(field: Column) -> Column:
-        value = F.substr(field, F.lit(2))
-        inner = F.replace(F.substr(value, F.lit(2), F.length(value) - 2), F.lit('""'), F.lit('"'))
-        quoted = F.startswith(value, F.lit('"')) & F.endswith(value, F.lit('"')) & (F.length(value) > 1)
-        return F.when(quoted, inner).otherwise(value)
-
-    return F.transform(found, plain)
-
-
-def _quote_count(text: Column) -> Column:
-    return F.length(text) - F.length(F.regexp_replace(text, '"', ""))
-
-
-def split_lines(deliveries: DataFrame) -> DataFrame:
-    """file_name, line_no, layout, kind (header/blank/data), text, fields, counts."""
+    layout = (F.col("layout") if "layout" in deliveries.columns
+              else F.regexp_extract("file_name", LAYOUT_PATTERN, 1))
     text = _text(F.col("line"))
     kind = (F.when(F.col("line_no") == 1, F.lit("header"))
             .when(F.regexp_like(text, F.lit(r"^\s*$")), F.lit("blank"))
             .otherwise(F.lit("data")))
     return deliveries.select(
         "file_name", "line_no",
-        F.regexp_extract("file_name", LAYOUT_PATTERN, 1).alias("layout"),
+        layout.alias("layout"),
         kind.alias("kind"), text.alias("text"))
 
 
@@ -91,7 +73,7 @@ def _headers(lines: DataFrame) -> DataFrame:
     """One row per file: header field count and the position of every
     declared column name (0 when the header lacks it)."""
     head = lines.where(F.col("kind") == "header").select(
-        "file_name", _fields(F.col("text")).alias("_h"), F.size(_fields(F.col("text"))).alias("_hn"))
+        "file_name", record_fields(F.col("text")).alias("_h"), F.size(record_fields(F.col("text"))).alias("_hn"))
     return head.select("file_name", "_hn", *[
         F.array_position(F.col("_h"), F.lit(n)).cast("int").alias(f"_pos_{n}") for n in ALL_NAMES])
 
@@ -142,8 +124,8 @@ def data_lines(deliveries: DataFrame, layouts: Sequence[str] | None = None) -> D
         lines = lines.where(F.col("layout").isin(list(layouts)))
     headers = _headers(lines)
     data = lines.where(F.col("kind") == "data").select(
-        "file_name", "line_no", "layout", "text", _fields(F.col("text")).alias("_f"),
-        F.size(_fields(F.col("text"))).alias("_n"), _quote_count(F.col("text")).alias("_q"))
+        "file_name", "line_no", "layout", "text", record_fields(F.col("text")).alias("_f"),
+        F.size(record_fields(F.col("text"))).alias("_n"), quote_count(F.col("text")).alias("_q"))
     data = data.join(headers, "file_name", "left")
     reason = F.lit("unknown file layout")
     for layout in reversed(list(LAYOUTS)):

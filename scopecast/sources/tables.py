@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scopecast.sources.records import csv_records, quote_count, record_fields
+
 COMPANY_COLUMNS = [
     ("entity_id", T.LongType()),
     ("region_code", T.StringType()),
@@ -89,20 +91,29 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
     Every field is read as text and matched to the declared columns by its
     header name; an empty field is NULL, while text such as ``NA`` stays a
-    value.  Casts are strict: a number that does not parse raises instead of
-    becoming NULL, and a declared column missing from the header is an error.
-    All files of a folder must have the same header; another order stops the job.
+    value.  Quoted fields may hold line breaks.  Casts are strict: a number that
+    does not parse raises instead of becoming NULL, and so do a quote that never closes
+    and a record with too few or too many fields.  A declared column missing from the header
+    is an error.  All files of a folder must have the same header; another order stops the job.
     """
-    reader = (spark.read.option("header", True).option("quote", '"').option("escape", '"')
-              .option("multiLine", False).option("mode", "FAILFAST"))
-    first = reader.option("inferSchema", False).csv(path).schema
-    # With a given schema that is not enforced, Spark checks it against every file's header.
-    raw = reader.option("enforceSchema", False).schema(first).csv(path)
-    present = set(raw.columns)
-    missing = [f.name for f in schema.fields if f.name not in present]
+    names = spark.read.option("header", True).option("escape", '"').csv(path).columns
+    missing = [f.name for f in schema.fields if f.name not in names]
     if missing:
         raise ValueError(f"{path}: header lacks declared column(s) {missing}")
-    return raw.select(*[_typed(f) for f in schema.fields])
+    records = csv_records(spark, path).select(
+        "file_name", "line_no", F.regexp_replace("line", r"\r\z", "").alias("line"))
+    fields = record_fields(F.col("line"))
+    header = F.array(*[F.lit(n) for n in names])
+    fault = (F.when(quote_count(F.col("line")) % 2 == 1, F.lit("a quote never closes"))
+             .when((F.col("line_no") == 1) & (fields != header), F.lit("the header differs from the first file's"))
+             .when(F.size(fields) != len(names), F.lit(f"not {len(names)} fields")))
+    checked = F.when(fault.isNotNull(), F.raise_error(
+        F.concat("file_name", F.lit(", line "), F.col("line_no").cast("string"), F.lit(": "), fault)))
+    # A header gives null only after its check, so the filter cannot skip that.
+    rows = (records.where(F.rlike("line", F.lit(r"\S")))
+            .select(checked.when(F.col("line_no") > 1, fields).alias("_fields")).where(F.col("_fields").isNotNull()))
+    return rows.select(*[F.nullif(F.col("_fields")[names.index(f.name)], F.lit("")).alias(f.name)
+                         for f in schema.fields]).select(*[_typed(f) for f in schema.fields])
 
 
 def _typed(field: T.StructField):
