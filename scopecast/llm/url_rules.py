@@ -2,7 +2,7 @@
 
 A written policy decides first.  The rest is judged by association rules:
 FP-growth mines combinations of URL tokens that go with bad labels, rules below
-a support or confidence are dropped, and an inverted index (each rule posted
+a support or confidence are dropped, as are those that chance explains, and an inverted index (each rule posted
 under its rarest token) finds the rules that hold for a URL.
 
 Pages with the same token set share one lookup.  Null URLs and URLs without
@@ -20,6 +20,10 @@ from scopecast.llm.stages import table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BLOCK = "verdict=block"
+# A rule needs this many labelled pages, and a share of bad ones that stays above the
+# share among all pages when lowered by this many standard deviations.
+MIN_PAGES = 20
+DEVIATIONS = 4.0
 
 
 def with_url_parts(pages: DataFrame) -> DataFrame:
@@ -43,7 +47,7 @@ def policy_rule(policy: list[tuple[str, str]]) -> Column:
         fits.append(F.when(((F.col("host") == host) | F.endswith("host", F.lit("." + host)))
                            & F.startswith("path", F.lit(slash + path)),
                            F.struct(F.lit(rule).alias("rule"), F.lit(verdict).alias("verdict"))))
-    return F.coalesce(*fits)
+    return F.coalesce(*fits, F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 
 def url_tokens() -> Column:
@@ -60,6 +64,12 @@ def url_tokens() -> Column:
         F.array_sort(F.array_distinct(F.concat(domains, folders, keys, scheme))))
 
 
+def surely_above(share: Column, n: Column, base: float) -> Column:
+    """Whether the lower end of the Wilson interval of a share found in ``n`` rows exceeds ``base``."""
+    z = DEVIATIONS ** 2 / n
+    return (share + z / 2 - F.sqrt(z * share * (1 - share) + z * z / 4)) / (1 + z) > base
+
+
 def mined_rules(labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
     """Token combinations that go with bad labels, each with its rarest token.
 
@@ -70,7 +80,10 @@ def mined_rules(labelled: DataFrame, min_support: float, min_confidence: float)
         labelled.select(items.alias("items")))
     counts = (model.freqItemsets.where(F.size("items") == 1)
               .select(F.element_at("items", 1).alias("token"), "freq"))
+    n, base = labelled.agg(F.count("*"), F.avg(F.col("bad").cast("double"))).first()
+    pages = F.col("support") * n / F.col("confidence")
     return (model.associationRules.where(F.element_at("consequent", 1) == BLOCK)
+            .where((F.round(pages) >= MIN_PAGES) & surely_above(F.col("confidence"), pages, base or 0.0))
             .select(F.array_sort("antecedent").alias("antecedent"), "confidence", "support")
             .withColumn("token", F.explode("antecedent")).join(counts, "token")
             .groupBy("antecedent", "confidence", "support")
