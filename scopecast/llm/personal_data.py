@@ -2,9 +2,9 @@
 
 Strict patterns with checks (value ranges, digit counts, Luhn) give the base
 spans, which always stay.  Loose generators propose further, overlapping
-candidates.  Gradient-boosted trees, trained on a sample of the candidates, judge
+candidates.  Gradient-boosted trees, trained on all candidates, judge
 them by format and context; each kind has the lowest threshold that keeps a
-given precision on candidates outside the fit.  The trees learn from disguises:
+given precision on all candidates, each judged by trees that have not seen it.  The trees learn from disguises:
 known addresses and numbers, rewritten in the forms that the strict patterns miss, in the place
 where they were found.
 
@@ -26,7 +26,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scopecast.llm.stages import table
+from scopecast.llm.stages import stage, table
 
 KINDS = ["email", "ip", "card", "phone"]
 # Strict patterns.  A search may only begin where a run of its characters begins
@@ -198,13 +198,32 @@ def mistyped(span: Column) -> Column:
     return F.concat(F.regexp_replace(span["before"], r"[+0-9]+$", ""), F.left(number, F.length(number) - 1), last.cast("string"))
 
 
-def fit_judge(docs: DataFrame, sample_rows: int = 20_000, precision: float = 0.98) -> Judge | None:
-    """Train on up to ``sample_rows`` candidates, half of each class, those with the smallest hashes.
+def precise_thresholds(judged: DataFrame, precision: float) -> list[float]:
+    """Per kind, the lowest probability from which on the given share of candidates is personal data.
+
+    ``judged`` has the columns kind, label, n and p.  Probabilities count by four decimals, so
+    the candidates of each are summed in Spark; a kind that never reaches the precision gets 2.
+    """
+    found = (judged.groupBy("kind", F.round("p", 4).alias("p"))
+             .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("label")).alias("personal")).toPandas())
+    thresholds = []
+    for k in range(len(KINDS)):
+        own = found[found["kind"] == k].sort_values("p", ascending=False)
+        good = own["p"][own["personal"].cumsum() / own["n"].cumsum() >= precision]
+        # Halfway to the next lower probability, which keeps the same candidates.
+        below = own["p"][own["p"] < good.min()].max() if len(good) else 0.0
+        thresholds.append(max(0.5, (good.min() + (below if below == below else 0.0)) / 2) if len(good) else 2.0)
+    return thresholds
+
+
+def fit_judge(docs: DataFrame, precision: float = 0.98) -> Judge | None:
+    """Train on all candidates, both classes weighing the same.
 
     Personal data are candidates that overlap a base span and disguised base spans.
     Others are mistyped card numbers and candidates that overlap no base span; those that may be personal data all the same are left
     out: spelt-out and version 6 addresses, card numbers with a right sum, and phone numbers after a word such as
-    ``call``.  Returns None if the sample has only one class.
+    ``call``.  Candidates with the same features are one row with their number as its weight.  For the
+    thresholds, trees fitted on each half of them judge the other.  Returns None if a half has only one class.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(text.alias("text")).where(F.rlike("text", F.lit(r"[0-9]{3}|@|\(at\)|\[at\]")))
@@ -228,30 +247,25 @@ def fit_judge(docs: DataFrame, sample_rows: int = 20_000, precision: float = 0.9
               .otherwise(F.rlike(span["before"], F.lit(CONTEXT))))
     every = (rows.select(F.explode(bound(F.struct(
         base_spans(F.col("text")).alias("base"), candidates(F.col("text")).alias("loose")), examples)).alias("row")).where(F.col("row.label") | ~unsure)
-             .select(features(span).alias("features"), span["kind"].alias("kind"), F.col("row.label").cast("double").alias("label"),
-                     F.xxhash64(span["found"], span["before"], span["start"]).alias("draw")))
-    drawn = [every.where(F.col("label") == label).orderBy("draw").limit(sample_rows // 2) for label in (0.0, 1.0)]
-    labelled = drawn[0].unionByName(drawn[1]).withColumn("features", array_to_vector("features")).cache()
+             .select(features(span).alias("values"), span["kind"].alias("kind"), F.col("row.label").cast("double").alias("label"),
+                     F.pmod(F.xxhash64(span["found"], span["before"], span["start"]), F.lit(2)).alias("half")))
+    counted = stage(every.groupBy("kind", "label", "half", "values").agg(F.count("*").alias("n"))
+                    .orderBy("kind", "label", "half", "values"), "candidates")
+    totals = {(r["half"], r["label"]): r["n"] for r in counted.groupBy("half", "label").agg(F.sum("n").alias("n")).collect()}
+    if len(totals) < 4:
+        return None
+    share = F.when(F.col("label") == 1, 1 / (totals[0, 1.0] + totals[1, 1.0])).otherwise(1 / (totals[0, 0.0] + totals[1, 0.0]))
+    labelled = counted.withColumns({"features": array_to_vector("values"), "weight": F.col("n") * share * sum(totals.values())}).cache()
+    trees = GBTClassifier(maxIter=10, maxDepth=3, seed=3, weightCol="weight")
     try:
-        fitted_on = labelled.where(F.pmod("draw", F.lit(4)) > 0)
-        if fitted_on.select("label").distinct().count() < 2:
-            return None
-        model = GBTClassifier(maxIter=10, maxDepth=3, seed=3).fit(fitted_on)
-        aside = (model.transform(labelled.where(F.pmod("draw", F.lit(4)) == 0))
-                 .select("kind", "label", vector_to_array("probability")[1].alias("p")).toPandas())
+        judged = [trees.fit(labelled.where(F.col("half") != half)).transform(labelled.where(F.col("half") == half))
+                  .select("kind", "label", "n", vector_to_array("probability")[1].alias("p")) for half in (0, 1)]
+        thresholds = precise_thresholds(judged[0].unionByName(judged[1]), precision)
+        model = trees.fit(labelled)
     finally:
         labelled.unpersist()
-    thresholds = []
-    for k in range(len(KINDS)):
-        own = aside[aside["kind"] == k].sort_values("p", ascending=False)
-        right = own["label"].cumsum() / range(1, len(own) + 1)
-        last = ~own["p"].duplicated(keep="last")
-        good = own["p"][(right >= precision) & last]
-        # Halfway to the next lower probability, which keeps the same candidates.
-        below = own["p"][own["p"] < good.min()].max() if len(good) else 0.0
-        thresholds.append(max(0.5, (good.min() + (below if below == below else 0.0)) / 2) if len(good) else 2.0)
-    trees = [parsed_tree([x for x in t.toDebugString.splitlines()[1:] if x.strip()]) for t in model.trees]
-    return Judge(trees, list(model.treeWeights), thresholds)
+    parsed = [parsed_tree([x for x in t.toDebugString.splitlines()[1:] if x.strip()]) for t in model.trees]
+    return Judge(parsed, list(model.treeWeights), thresholds)
 
 
 def probability(judge: Judge, values: Column) -> Column:

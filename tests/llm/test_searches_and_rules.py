@@ -65,6 +65,20 @@ def test_trees_find_what_the_patterns_miss(spark):
         "jane (at) example (dot) org", "202-555-0143", "2001:0db8:0000:0000:0000:ff00:0042:8329"]
 
 
+def test_every_candidate_sets_the_thresholds(spark, monkeypatch):
+    # Made-up part numbers, 80 in each text, and an address.
+    rows = [(i, f"a{i}@b.org; " + "; ".join(f"345-{100 + k}-{1000 + i}" for k in range(80))) for i in range(300)]
+    seen, thresholds = [], personal_data.precise_thresholds
+
+    def counting(judged, precision):
+        seen.extend(judged.groupBy("label").agg(F.sum("n")).orderBy("label").collect())
+        return thresholds(judged, precision)
+
+    monkeypatch.setattr(personal_data, "precise_thresholds", counting)
+    assert personal_data.fit_judge(spark.createDataFrame(rows, "doc_id long, text string")) is not None
+    assert [tuple(r) for r in seen] == [(0.0, 300 * 80), (1.0, 300 * 2)]
+
+
 def test_time_follows_the_length_of_a_text(spark):
     def seconds(n):
         text = " ".join(f"{10 + i % 90}," for i in range(n)) + " +1" * (n // 4) + " a@b.org" * (n // 8)
