@@ -224,3 +224,22 @@ def test_toxicity_on_held_out_rows(spark):
     held = [i for i in range(400) if zlib.crc32(str(i).encode()) % 3 == 1]
     right = [(scored[i] >= toxicity.THRESHOLD) == (i % 4 == 0) for i in held]
     assert np.mean(right) >= 0.9 and 0 <= scored[1000] < toxicity.THRESHOLD
+
+
+def test_toxicity_learns_from_every_labelled_row(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SHARD_ROWS", 1000)
+    ids = {held: [i for i in range(12_000) if (zlib.crc32(str(i).encode()) % 3 == 1) == held] for held in (True, False)}
+    # Insults made up for the test.
+    docs = spark.createDataFrame([(i, f"{words(8)} {('plain', 'grumbo')[i % 2]}{words(1)[:3]}") for i in range(12_000)],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, i % 2) for i in range(12_000)], "doc_id long, quality int, toxic int")
+    learned, networks = [], toxicity.shard_networks
+
+    def counting(rows, balance, epochs):
+        learned.extend(r["_id"] for r in rows.select("_id").collect())
+        return networks(rows, balance, epochs)
+
+    monkeypatch.setattr(toxicity, "shard_networks", counting)
+    found = {r["doc_id"]: r["toxicity"] for r in toxicity.with_scores(docs, toxicity.train(docs, labels)).collect()}
+    assert sorted(learned) == ids[False]
+    assert np.mean([(found[i] >= toxicity.THRESHOLD) == i % 2 for i in ids[True]]) >= 0.97
