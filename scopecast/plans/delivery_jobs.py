@@ -104,10 +104,18 @@ def load_csv_files(spark: SparkSession, path: str, layout: str) -> tuple[DataFra
     """
     key = fingerprint(spark, "csv-files", {"path": path, "layout": layout, "code": code_fingerprint()}, [path])
     store = StageStore(spark, f"{output_root(spark)}/csv-files/{key}")
-    parsed = store.parquet("parsed", lambda: csv.data_lines(
-        csv_records(spark, path).withColumn("layout", F.lit(layout)), [layout]))
-    return (store.parquet("typed", lambda: csv.typed_rows(parsed, layout)),
-            store.parquet("quarantine", lambda: csv.rejected_lines(parsed)))
+    names = [name for name, _ in csv.LAYOUTS[layout]]
+
+    def parsed() -> DataFrame:
+        """Typed values of loaded records and the text of rejected ones, so neither is stored twice."""
+        checked = csv.data_lines(csv_records(spark, path).withColumn("layout", F.lit(layout)), [layout], few_files=True)
+        loads = F.col("reason").isNull()
+        return checked.select("file_name", "line_no", F.when(~loads, F.col("text")).alias("text"), "reason", *[
+            F.when(loads, c).alias(name) for name, c in zip(names, csv.typed_columns(layout))])
+
+    records = store.parquet("records", parsed)
+    return (records.where(F.col("reason").isNull()).select("file_name", "line_no", *names),
+            store.parquet("quarantine", lambda: csv.rejected_lines(records)))
 
 
 def ingest_csv_delivery(spark: SparkSession, base_dir: str) -> DataFrame:

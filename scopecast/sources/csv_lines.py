@@ -116,9 +116,11 @@ def _reason(layout: str) -> Column:
     return expr
 
 
-def data_lines(deliveries: DataFrame, layouts: Sequence[str] | None = None) -> DataFrame:
+def data_lines(deliveries: DataFrame, layouts: Sequence[str] | None = None, few_files: bool = False) -> DataFrame:
     """Data lines of the chosen layouts with their fields, header positions
-    and the reason they are rejected (NULL when they load)."""
+    and the reason they are rejected (NULL when they load).
+
+    With ``few_files`` the headers go to every task, so the lines stay where they are."""
     lines = split_lines(deliveries)
     if layouts is not None:
         lines = lines.where(F.col("layout").isin(list(layouts)))
@@ -126,22 +128,27 @@ def data_lines(deliveries: DataFrame, layouts: Sequence[str] | None = None) -> D
     data = lines.where(F.col("kind") == "data").select(
         "file_name", "line_no", "layout", "text", record_fields(F.col("text")).alias("_f"),
         F.size(record_fields(F.col("text"))).alias("_n"), quote_count(F.col("text")).alias("_q"))
-    data = data.join(headers, "file_name", "left")
+    data = data.join(F.broadcast(headers) if few_files else headers, "file_name", "left")
     reason = F.lit("unknown file layout")
     for layout in reversed(list(LAYOUTS)):
         reason = F.when(F.col("layout") == layout, _reason(layout)).otherwise(reason)
     return data.withColumn("reason", reason)
 
 
-def typed_rows(checked: DataFrame, layout: str) -> DataFrame:
-    """Loaded lines of ``layout`` as typed rows: file_name, line_no, columns."""
+def typed_columns(layout: str) -> list[Column]:
+    """The declared columns of a data line's fields; text that does not fit its type is NULL."""
     cols = []
     for name, dtype in LAYOUTS[layout]:
         v = F.when(_value(name) != "", _value(name))
         cols.append(v.try_cast(dtype.simpleString()).alias(name) if not isinstance(dtype, T.StringType)
                     else v.alias(name))
+    return cols
+
+
+def typed_rows(checked: DataFrame, layout: str) -> DataFrame:
+    """Loaded lines of ``layout`` as typed rows: file_name, line_no, columns."""
     return (checked.where((F.col("layout") == layout) & F.col("reason").isNull())
-            .select("file_name", "line_no", *cols))
+            .select("file_name", "line_no", *typed_columns(layout)))
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:

@@ -36,6 +36,14 @@ def test_records_equal_a_plain_reader(spark, tmp_path, small_splits):
                 next(csv.reader(r["line"].splitlines(keepends=True))) for r in part] == rows
 
 
+def test_only_records_that_cross_splits_are_shuffled(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(HEADER + '1,01,"Crops,\nanimals",NA,x,12.5\n' * 1000)
+    records = csv_records(spark, str(tmp_path))
+    assert records.count() == 1001
+    whole = records._jdf.queryExecution().optimizedPlan().children().apply(0).toString()
+    assert "MapInArrow" in whole.splitlines()[1] + whole.splitlines()[2] and "collect_list" not in whole
+
+
 def test_open_quote_costs_only_its_record(spark, tmp_path, small_splits):
     (tmp_path / "a.csv").write_text(HEADER + '1,01,"Crops,\nanimals",NA, x ,12.5\n1,01,"Crops,\nanimals",NA, x ,12.5\n'
                                     '2,,"",B,"say ""hi""",1e-3\n3,C,"never closed\n4,C,c,C1,c1,5\n')
