@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import Row
 
 from scopecast.operators import checks
+from scopecast.operators.entities import known_ids
 from scopecast.plans import company_jobs as cj
 from scopecast.plans import quality_jobs as qj
 from scopecast.sources.tables import load_inputs
@@ -43,3 +44,13 @@ def test_duplicates_treat_nulls_as_equal(spark):
 def test_contract_checks_read_each_table_once(spark, sf0001):
     counts = qj.rule_counts(load_inputs(spark, sf0001, with_intensity=False))
     assert counts._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 5
+
+
+def test_known_ids_stay_in_small_shares(spark):
+    """Shares of the ids are not merged until one per core is left."""
+    def ids(*values):
+        return spark.createDataFrame([(v,) for v in values], "entity_id bigint")
+
+    known = known_ids(ids(1, 1, 2, None), ids(3))
+    assert known.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert [tuple(r) for r in checks.orphan_rows(ids(1, 5, 5, None), known).collect()] == [(5, 2)]
