@@ -3,7 +3,7 @@
 import pytest
 
 from scopecast.operators.encoding import fit_vocabulary
-from scopecast.operators.entities import company_universe
+from scopecast.operators.entities import company_universe, distinct_train
 from scopecast.sources.csv_lines import data_lines, typed_rows
 from scopecast.sources.sinks import write_submission
 from scopecast.sources.storage import StageStore
@@ -23,6 +23,14 @@ def test_repeated_companies_count_once(spark):
     assert sorted((r["entity_id"], r["split"]) for r in rows) == [(1, "train"), (5, "holdout")]
 
 
+def test_companies_stay_in_small_shares(spark):
+    """Company rows are not merged into one share per core before features join them."""
+    train = spark.createDataFrame([(i % 40, 1.0) for i in range(80)], "entity_id long, revenue double")
+    companies = distinct_train(train, ["entity_id", "revenue"])
+    assert companies.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert companies.count() == 40
+
+
 def test_quotes_in_delivered_lines(spark):
     # Lines made up for the test: an inch mark, a doubled quote, a comma and a long quoted name.
     long = "x, " * 3000
