@@ -111,3 +111,17 @@ def fit_from_moments(moments: GroupMoments, features: Sequence[str], target: str
     t = moments.index(target)
     std, coef, mu, rank = solve_standardized(n, mean, comoment, idx, t, rcond)
     return LinearFit(target, list(features), n, mu, std, coef, float(mean[t]), rank)
+
+
+def fit_rmse(fit: LinearFit, moments: GroupMoments, target: str, group) -> float:
+    """RMSE of ``fit`` on the rows of one group, from their moments alone.
+
+    The mean squared error is the squared mean residual plus the residuals' variance.
+    """
+    n, mean, comoment = moments.groups_by_key[group]
+    idx = [moments.index(c) for c in fit.features]
+    t = moments.index(target)
+    gap = mean[t] - fit.intercept_scaled - fit.coef_raw @ (mean[idx] - fit.mean)
+    weights = np.append(-fit.coef_raw, 1.0)
+    cross = comoment[np.ix_([*idx, t], [*idx, t])]
+    return float(np.sqrt(gap ** 2 + max(weights @ cross @ weights, 0.0) / n))

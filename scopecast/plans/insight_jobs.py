@@ -14,7 +14,7 @@ from scopecast.functions.expressions import clean_number, quoted, round6, safe_r
 from scopecast.functions.reshape import to_long
 from scopecast.operators.entities import HOLDOUT, TRAIN, company_universe, distinct_train
 from scopecast.operators.indexing import with_running_totals
-from scopecast.operators.least_squares import fit_from_moments
+from scopecast.operators.least_squares import fit_from_moments, fit_rmse
 from scopecast.operators.moments import GroupMoments
 from scopecast.operators.sectors import dominant
 from scopecast.plans.delivery_jobs import ingest
@@ -142,19 +142,11 @@ def prediction_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fold_error(moments: GroupMoments, features: list[str], target: str) -> float:
-    """Mean fold RMSE of least squares, from the folds' moments alone.
-
-    The squared error of a linear model over a fold follows from the fold's means and cross products.
-    """
-    errors, at = [], [moments.index(f) for f in features]
-    y = moments.index(target)
+    """Mean fold RMSE of least squares, from the folds' moments alone."""
+    errors = []
     for fold in moments.groups():
         fit = fit_from_moments(moments, features, target, [g for g in moments.groups() if g != fold])
-        n, mean, cross = moments.groups_by_key[fold]
-        weights = fit.coef_raw
-        bias = mean[y] - fit.intercept_scaled - weights @ (mean[at] - fit.mean)
-        spread = cross[y, y] - 2 * weights @ cross[at, y] + weights @ cross[np.ix_(at, at)] @ weights
-        errors.append(np.sqrt(max(spread, 0.0) / n + bias ** 2))
+        errors.append(fit_rmse(fit, moments, target, fold))
     return float(np.mean(errors))
 
 

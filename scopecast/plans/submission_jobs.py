@@ -44,6 +44,7 @@ class FeatureTables:
     selected: list[str]
     train: DataFrame
     holdout: DataFrame
+    fitted: m.FitStats | None = None  # of the training rows, if this run has found them
 
 
 def persisted_tables(inputs: EmissionInputs, store: StageStore, enriched: bool = False) -> FeatureTables:
@@ -55,7 +56,8 @@ def persisted_tables(inputs: EmissionInputs, store: StageStore, enriched: bool =
     columns = [*selected, "entity_id"]
     train = store.parquet("final_train", lambda: select_columns(prepared().data.train(), [*columns, *TARGETS]))
     holdout = store.parquet("final_holdout", lambda: select_columns(prepared().data.holdout(), columns))
-    return FeatureTables(selected, train, holdout)
+    fitted = prepared().fitted if prepared.cache_info().currsize else None
+    return FeatureTables(selected, train, holdout, fitted)
 
 
 def _fit_rows(run: m.ModelRun) -> list[tuple]:
@@ -66,17 +68,18 @@ def _fit_rows(run: m.ModelRun) -> list[tuple]:
 
 
 def persisted_run(tables: FeatureTables, store: StageStore, cross_validate: bool = True) -> m.ModelRun:
-    """Fit on the persisted training table, or load the committed fits."""
+    """Fit the persisted training table, from its moments if they are known, or load the committed fits."""
     specs = m.target_specs()
     rows = tables.train.withColumns({SPLIT: F.lit(TRAIN), m.FOLD: fold_of("entity_id", FOLDS, SEED)})
     data = m.ModelData(rows, tables.selected)
     features = {s.column: tables.selected for s in specs}
 
     def fitted() -> DataFrame:
-        run = m.fit_models(data, specs, features, m.fit_stats(data, specs), FOLDS, cross_validate=cross_validate)
+        stats = tables.fitted or m.fit_stats(data, specs)
+        run = m.fit_models(data, specs, features, stats, FOLDS, cross_validate=cross_validate)
         return store.spark.createDataFrame(_fit_rows(run), FIT_SCHEMA)
 
-    run = m.ModelRun(data, specs, features, None, m.FOLD)
+    run = m.ModelRun(data, specs, features, tables.fitted and tables.fitted.moments, m.FOLD)
     for r in store.parquet("fits", fitted).collect():
         fit = LinearFit(r["target"], r["features"], r["n"], np.array(r["mean"]), np.array(r["std"]),
                         np.array(r["coef"]), r["intercept"], r["rank"])

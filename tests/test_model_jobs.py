@@ -53,6 +53,15 @@ def test_cv_rmse_matches_numpy(spark, sf001, model_rows):
             assert got[(t, f)][1] == pytest.approx(rmse, rel=1e-9)
 
 
+def test_fold_errors_need_no_pass_over_the_rows(spark, model_rows):
+    """They come from the folds' moments, which the fits have found already."""
+    prep, _ = model_rows
+    specs = m.target_specs()
+    run = m.fit_models(prep.data, specs, {s.column: prep.selected for s in specs}, prep.fitted)
+    scores = m.cv_rmse(run)
+    assert scores.inputFiles() == [] and scores.count() == 10
+
+
 def test_oof_predictions_agree_with_fold_rmse(spark, sf001):
     oof = mj.out_of_fold_predictions(spark, sf001).toPandas()
     cv = {(r.target, r.fold): r.rmse for r in mj.cross_validated_rmse(spark, sf001).collect()}
