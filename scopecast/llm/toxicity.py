@@ -38,6 +38,7 @@ DIM = 12
 FILTERS = 8
 WIDTHS = (1, 2, 3)
 CHUNK_WORDS = 100_000
+PIECE_CHARS = 500_000
 # Labelled rows and characters of text that one network learns from.
 SHARD_ROWS, SHARD_CHARS = 3000, 30_000_000
 SLOTS = 16
@@ -74,14 +75,45 @@ def buckets_of(raw: np.ndarray, first: np.ndarray, size: np.ndarray, hashes: np.
     return keys[order].astype("i4"), np.searchsorted(owners[order], np.arange(len(first) + 1))
 
 
+def pieces(texts: list[str | None]) -> Iterator[list[str | None]]:
+    """The texts in runs of about ``PIECE_CHARS`` characters, or one text; at least one run."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        if i > start and size + len(text or "") > PIECE_CHARS:
+            yield texts[start:i]
+            start, size = i, 0
+        size += len(text or "")
+    yield texts[start:]
+
+
 class Batch:
-    """Texts as numbers of distinct words, with the buckets of these words."""
+    """Texts as numbers of distinct words, with the buckets of these words.
+
+    Words are found piece by piece, as that takes many times the memory of the text.
+    """
 
     def __init__(self, texts: list[str | None]):
-        raw, first, size, self.starts = split_words(texts)
-        self.distinct, at, words = np.unique(hashes_at(raw, first), return_index=True, return_inverse=True)
-        self.words = words.ravel()
-        self.buckets, self.bucket_starts = buckets_of(raw, first[at], size[at], self.distinct)
+        distinct, words, sizes, buckets, counts = [], [], [], [], []
+        known = 0
+        for piece in pieces(texts):
+            raw, first, size, starts = split_words(piece)
+            own, at, numbers = np.unique(hashes_at(raw, first), return_index=True, return_inverse=True)
+            found, ends = buckets_of(raw, first[at], size[at], own)
+            distinct.append(own)
+            words.append(numbers.ravel() + known)
+            sizes.append(np.diff(starts))
+            buckets.append(found)
+            counts.append(np.diff(ends))
+            known += len(own)
+        self.distinct, at, numbers = np.unique(np.concatenate(distinct), return_index=True, return_inverse=True)
+        self.words = numbers.ravel()[np.concatenate(words)]
+        self.starts = np.cumsum(np.concatenate([[0], *sizes]))
+        # A word that several pieces hold keeps the buckets found in the first.
+        count = np.concatenate(counts)
+        begin = (np.cumsum(count) - count)[at]
+        self.bucket_starts = np.cumsum(np.concatenate([[0], count[at]]))
+        place = np.repeat(begin - self.bucket_starts[:-1], count[at]) + np.arange(self.bucket_starts[-1])
+        self.buckets = np.concatenate(buckets)[place]
 
 
 class Classifier:
@@ -259,11 +291,15 @@ def held_out(id_col: str) -> F.Column:
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")).cast("binary")) % 3 == 1
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Columns _id, _y and _text of all rows that may be learned from."""
-    known = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out("doc_id"))
-             .select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("_y")))
-    return docs.select(F.col("doc_id").alias("_id"), F.col("text").alias("_text")).join(known, "_id")
+def known_labels(labels: DataFrame) -> DataFrame:
+    """Columns _id and _y of all labels that may be learned from."""
+    return (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out("doc_id"))
+            .select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("_y")))
+
+
+def shard_of(pairs: int) -> F.Column:
+    """Number of the shard that a row belongs to."""
+    return F.pmod(F.xxhash64("_id", F.lit("shard")), F.lit(2 * pairs)).cast("int")
 
 
 def shard_networks(rows: DataFrame, balance: tuple[float, float], epochs: int) -> DataFrame:
@@ -271,7 +307,8 @@ def shard_networks(rows: DataFrame, balance: tuple[float, float], epochs: int) -
 
     Every network starts alike.  A bucket's vector is multiplied by the texts that held the
     bucket, and by a small constant so that unseen buckets keep their start; the layers are
-    multiplied by the number of rows.
+    multiplied by the number of rows.  Tables travel as learned, in single precision, and are
+    multiplied where they are summed.
     """
     schema = "half int, slot int, part int, n double, held binary, vectors binary, layers binary"
 
@@ -279,14 +316,23 @@ def shard_networks(rows: DataFrame, balance: tuple[float, float], epochs: int) -
         group = group.sort_by([("_id", "ascending"), ("_text", "ascending"), ("_y", "ascending")])
         shard, n = group["shard"][0].as_py(), float(group.num_rows)
         model = Classifier()
-        held = model.fit(group["_text"].to_pylist(), group["_y"].to_numpy().astype(float), epochs, balance) + 1e-3
+        held = model.fit(group["_text"].to_pylist(), group["_y"].to_numpy().astype(float), epochs, balance)
         layers = np.concatenate([p.ravel() for p in model.layers()]).astype("f8") * n
-        vectors = model.table * held[:, None]
         return pa.table({
             "half": pa.array([shard % 2] * SLOTS, pa.int32()), "slot": pa.array(range(SLOTS), pa.int32()),
             "part": pa.array([shard // 200] * SLOTS, pa.int32()), "n": [n] * SLOTS,
             "held": [h.tobytes() for h in np.split(held, SLOTS)],
-            "vectors": [v.astype("f8").tobytes() for v in np.split(vectors, SLOTS)], "layers": [layers.tobytes()] * SLOTS})
+            "vectors": [v.tobytes() for v in np.split(model.table, SLOTS)], "layers": [layers.tobytes()] * SLOTS})
+
+    def weigh(group: pa.Table) -> pa.Table:
+        held, vectors = 0.0, 0.0
+        for counts, table_slot in zip(group["held"], group["vectors"]):
+            own = np.frombuffer(counts.as_py(), "f8") + 1e-3
+            held = held + own
+            vectors = vectors + np.frombuffer(table_slot.as_py(), "f4").reshape(-1, DIM) * own[:, None]
+        layers = sum(np.frombuffer(v.as_py(), "f8") for v in group["layers"])
+        return pa.table({**{c: group[c][:1] for c in ("half", "slot", "part")}, "n": [float(sum(group["n"].to_pylist()))],
+                         "held": [held.tobytes()], "vectors": [vectors.tobytes()], "layers": [layers.tobytes()]})
 
     def add(group: pa.Table) -> pa.Table:
         total = lambda name: sum(np.frombuffer(v.as_py(), "f8") for v in group[name]).tobytes()
@@ -294,7 +340,7 @@ def shard_networks(rows: DataFrame, balance: tuple[float, float], epochs: int) -
                          **{c: [total(c)] for c in ("held", "vectors", "layers")}})
 
     learned = rows.groupBy("shard").applyInArrow(learn, schema)
-    parts = learned.groupBy("half", "slot", "part").applyInArrow(add, schema)
+    parts = learned.groupBy("half", "slot", "part").applyInArrow(weigh, schema)
     return parts.groupBy("half", "slot").applyInArrow(add, schema)
 
 
@@ -313,8 +359,11 @@ def averaged(sums: pd.DataFrame) -> Classifier:
     return model
 
 
-def scored_by_others(rows: DataFrame, halves: list[Classifier]) -> pd.DataFrame:
-    """Labelled rows by language and rounded score, each scored by the half that did not learn from it."""
+def scored_by_others(texts: DataFrame, known: DataFrame, pairs: int, halves: list[Classifier]) -> pd.DataFrame:
+    """Labelled rows by language and rounded score, each scored by the half that did not learn from it.
+
+    Texts are scored where they are read, and only their scores meet the labels.
+    """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorers = [Scorer(model) for model in halves]
         for batch in batches:
@@ -325,12 +374,15 @@ def scored_by_others(rows: DataFrame, halves: list[Classifier]) -> pd.DataFrame:
                     if own.num_rows:
                         raw, languages = scorers[1 - k].raw(own.column(0).to_pylist())
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(languages.astype("i4")), pa.array(np.round(np.log(raw / (1 - raw)), 2)), own.column(2)],
-                            names=["language", "logit", "toxic"])
+                            [own.column(2), pa.array(languages.astype("i4")), pa.array(np.round(np.log(raw / (1 - raw)), 2))],
+                            names=["_id", "language", "logit"])
 
-    return (rows.select("_text", F.pmod("shard", F.lit(2)).alias("half"), "_y")
-            .mapInArrow(score, "language int, logit double, toxic int")
-            .groupBy("language", "logit").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).toPandas())
+    schema = T.StructType([texts.schema["_id"], T.StructField("language", T.IntegerType()),
+                           T.StructField("logit", T.DoubleType())])
+    return (texts.where(F.col("_id").isNotNull() & ~held_out("_id"))
+            .select("_text", F.pmod(shard_of(pairs), F.lit(2)).alias("half"), "_id")
+            .mapInArrow(score, schema).join(known, "_id")
+            .groupBy("language", "logit").agg(F.count("*").alias("n"), F.sum("_y").alias("toxic")).toPandas())
 
 
 def train(docs: DataFrame, labels: DataFrame, epochs: int = 3) -> Classifier | None:
@@ -339,20 +391,21 @@ def train(docs: DataFrame, labels: DataFrame, epochs: int = 3) -> Classifier | N
     Shards follow from hashed ids, so a repeated run gives the same network.  Returns None if a
     class has no rows.
     """
-    rows = labelled_texts(docs, labels)
-    found = rows.agg(F.count("*").alias("n"), F.sum("_y").alias("toxic"), F.sum(F.length("_text")).alias("chars")).first()
+    texts, known = docs.select(F.col("doc_id").alias("_id"), F.col("text").alias("_text")), known_labels(labels)
+    found = (texts.select("_id", F.length("_text").alias("chars")).join(known, "_id")
+             .agg(F.count("*").alias("n"), F.sum("_y").alias("toxic"), F.sum("chars").alias("chars")).first())
     n, toxic = found["n"], found["toxic"] or 0
     if not 0 < toxic < n:
         return None
     pairs = 1 + max(n // (2 * SHARD_ROWS), (found["chars"] or 0) // (2 * SHARD_CHARS))
-    rows = rows.withColumn("shard", F.pmod(F.xxhash64("_id", F.lit("shard")), F.lit(2 * pairs)).cast("int"))
+    rows = texts.join(known, "_id").withColumn("shard", shard_of(pairs))
     balance = n / (2 * (n - toxic)), n / (2 * toxic)
     sums = shard_networks(rows, balance, epochs).toPandas()
     # So few rows that one network can learn from all of them give a better one than two averaged halves.
     few = pairs == 1 and n <= SHARD_ROWS
     model = averaged(shard_networks(rows.withColumn("shard", F.lit(0)), balance, epochs).toPandas() if few else sums)
     if sums["half"].nunique() == 2:
-        model.calibrate(scored_by_others(rows, [averaged(sums[sums["half"] == k]) for k in (0, 1)]))
+        model.calibrate(scored_by_others(texts, known, pairs, [averaged(sums[sums["half"] == k]) for k in (0, 1)]))
     return model
 
 

@@ -1,6 +1,7 @@
 """Text-corpus operators on small rows, against plain restatements of what they promise."""
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -243,3 +244,16 @@ def test_toxicity_learns_from_every_labelled_row(spark, monkeypatch):
     found = {r["doc_id"]: r["toxicity"] for r in toxicity.with_scores(docs, toxicity.train(docs, labels)).collect()}
     assert sorted(learned) == ids[False]
     assert np.mean([(found[i] >= toxicity.THRESHOLD) == i % 2 for i in ids[True]]) >= 0.97
+
+
+def test_words_of_many_texts_take_little_memory(monkeypatch):
+    vocabulary = words(3000).split()
+    texts = [None, "", *(" ".join(rng.choice(vocabulary, 600)) for _ in range(2000))]
+    tracemalloc.start()
+    found = toxicity.Batch(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 15 * sum(len(t or "") for t in texts)
+    monkeypatch.setattr(toxicity, "PIECE_CHARS", 1 << 40)
+    whole = toxicity.Batch(texts)
+    assert all(np.array_equal(getattr(found, name), getattr(whole, name)) for name in vars(whole))
