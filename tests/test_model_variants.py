@@ -161,3 +161,10 @@ def test_log_target_rejects_targets_at_or_below_minus_one(spark):
     df = spark.createDataFrame([(1, -1.0)], "entity_id bigint, target_scope_1 double")
     with pytest.raises(Exception, match="above -1"):
         df.select(spec.fit_column()).collect()
+
+
+def test_enriched_cv_writes_no_joined_rows(spark, sf0001, monkeypatch):
+    written = []
+    monkeypatch.setattr(m, "written_once", lambda df: written.append(df) or df)
+    assert len(mj.enriched_cv_rmse(spark, sf0001).collect()) == 10
+    assert not written
