@@ -98,8 +98,10 @@ def error_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     inputs = load_inputs(spark, base_dir, with_intensity=False)
     errors = jobs.out_of_fold_predictions(spark, base_dir).select(
         "entity_id", "target", (F.col("predicted") - F.col("actual")).alias("error"))
-    companies = (distinct_train(inputs.train, ["entity_id", "region_code", "revenue"])
-                 .join(errors.select("entity_id").distinct(), "entity_id"))
+    errors = m.written_once(errors)
+    # Each company has one error per target.  The companies are ranked, counted and joined.
+    companies = m.written_once(distinct_train(inputs.train, ["entity_id", "region_code", "revenue"]).join(
+        errors.where(F.col("target") == TARGETS[0]).select("entity_id"), "entity_id", "left_semi"))
     ranked = with_row_index(companies, "revenue")
     lower = ranked.groupBy("revenue").agg(F.min("row_index").alias("lower"))
     n = companies.count()

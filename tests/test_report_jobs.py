@@ -26,3 +26,12 @@ def test_segments_cover_all_rows(spark, sf0001):
         own = [r for r in rows if r["dimension"] == dimension and r["target"] == "target_scope_1"]
         assert sum(r["n"] for r in own) == n
         assert math.isclose(sum(r["error_share"] for r in own), 1, rel_tol=1e-9)
+
+
+def test_segments_read_written_errors_and_companies(spark, sf0001, monkeypatch):
+    written, write = [], report_jobs.m.written_once
+    monkeypatch.setattr(report_jobs.m, "written_once", lambda df: written.append(set(df.columns)) or write(df))
+    report = report_jobs.error_by_segment(spark, sf0001)
+    assert written == [{"entity_id", "target", "error"}, {"entity_id", "region_code", "revenue"}]
+    # Every company counts once per dimension and target, however the scores were found.
+    assert len({r["n"] for r in report.groupBy("dimension", "target").agg({"n": "sum"}).toDF("d", "t", "n").collect()}) == 1
