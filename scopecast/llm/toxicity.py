@@ -39,6 +39,8 @@ FILTERS = 8
 WIDTHS = (1, 2, 3)
 CHUNK_WORDS = 100_000
 PIECE_CHARS = 500_000
+# Cells of hashed ids that tell which texts may have a label, 64 to a number.
+LABEL_CELLS = 1 << 24
 # Labelled rows and characters of text that one network learns from.
 SHARD_ROWS, SHARD_CHARS = 3000, 30_000_000
 SLOTS = 16
@@ -297,6 +299,21 @@ def known_labels(labels: DataFrame) -> DataFrame:
             .select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("_y")))
 
 
+def likely_labelled(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """The texts that have a label, and a few others whose ids share a cell with a labelled one.
+
+    The table of cells has a fixed size, so it is sent to all tasks, and texts without a
+    label need not be shuffled to find that they have none.
+    """
+    cell = F.pmod(F.xxhash64("_id"), F.lit(LABEL_CELLS))
+    number, bit = F.shiftright(cell, 6).alias("_number"), (cell % 64).cast("int")
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    marked = (known.select(F.col("_id").cast(texts.schema["_id"].dataType))
+              .groupBy(number).agg(F.bit_or(mark).alias("_marks")))
+    return (texts.select("*", number, bit.alias("_bit")).join(F.broadcast(marked), "_number")
+            .where(F.bit_get("_marks", "_bit") == 1).select(*texts.columns))
+
+
 def shard_of(pairs: int) -> F.Column:
     """Number of the shard that a row belongs to."""
     return F.pmod(F.xxhash64("_id", F.lit("shard")), F.lit(2 * pairs)).cast("int")
@@ -379,8 +396,7 @@ def scored_by_others(texts: DataFrame, known: DataFrame, pairs: int, halves: lis
 
     schema = T.StructType([texts.schema["_id"], T.StructField("language", T.IntegerType()),
                            T.StructField("logit", T.DoubleType())])
-    return (texts.where(F.col("_id").isNotNull() & ~held_out("_id"))
-            .select("_text", F.pmod(shard_of(pairs), F.lit(2)).alias("half"), "_id")
+    return (texts.select("_text", F.pmod(shard_of(pairs), F.lit(2)).alias("half"), "_id")
             .mapInArrow(score, schema).join(known, "_id")
             .groupBy("language", "logit").agg(F.count("*").alias("n"), F.sum("_y").alias("toxic")).toPandas())
 
@@ -398,6 +414,7 @@ def train(docs: DataFrame, labels: DataFrame, epochs: int = 3) -> Classifier | N
     if not 0 < toxic < n:
         return None
     pairs = 1 + max(n // (2 * SHARD_ROWS), (found["chars"] or 0) // (2 * SHARD_CHARS))
+    texts = likely_labelled(texts, known)
     rows = texts.join(known, "_id").withColumn("shard", shard_of(pairs))
     balance = n / (2 * (n - toxic)), n / (2 * toxic)
     sums = shard_networks(rows, balance, epochs).toPandas()

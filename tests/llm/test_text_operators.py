@@ -257,3 +257,10 @@ def test_words_of_many_texts_take_little_memory(monkeypatch):
     monkeypatch.setattr(toxicity, "PIECE_CHARS", 1 << 40)
     whole = toxicity.Batch(texts)
     assert all(np.array_equal(getattr(found, name), getattr(whole, name)) for name in vars(whole))
+
+
+def test_texts_without_a_label_are_not_moved(spark):
+    texts = spark.range(20_000).select(F.col("id").alias("_id"), F.lit("text").alias("_text"))
+    known = spark.range(0, 20_000, 50).select(F.col("id").alias("_id"), F.lit(1).alias("_y"))
+    found = {r["_id"] for r in toxicity.likely_labelled(texts, known).collect()}
+    assert set(range(0, 20_000, 50)) <= found and len(found) < 420
